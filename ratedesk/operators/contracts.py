@@ -75,3 +75,23 @@ def contract_versions(headers: DataFrame) -> DataFrame:
 def attach_contract(df: DataFrame, current: DataFrame, fields: list[str] = CONTRACT_FIELDS) -> DataFrame:
     """Stamp each row with its workbook's current contract fields (null when none)."""
     return df.join(current.select("workbook_id", *fields), "workbook_id", "left")
+
+
+def merge_contract_history(history: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """The stored history after merging one delivery of contract rows.
+
+    Only workbooks named in the delivery are recomputed: their stored versions
+    and the delivered rows are re-ordered, which closes the previous current
+    version (its ``valid_to`` becomes the new version's ``received_at``).
+    Other workbooks' rows pass through unchanged.
+    """
+    delivered = delivery.select("workbook_id", *VERSION_FIELDS)
+    if history is None:
+        return contract_versions(delivered)
+    touched = delivered.select("workbook_id").distinct()
+    stored = history.select(
+        "workbook_id", *CONTRACT_FIELDS, F.col("valid_from").alias("received_at")
+    ).join(touched, "workbook_id", "left_semi")
+    recomputed = contract_versions(stored.unionByName(delivered))
+    untouched = history.join(touched, "workbook_id", "left_anti")
+    return untouched.unionByName(recomputed.select(*history.columns))

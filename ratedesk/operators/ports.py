@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratedesk.session import cut_lineage
+from ratedesk.session import cut_lineage, ship_package
 
 
 @F.pandas_udf("string")
@@ -45,6 +45,7 @@ def ambiguous_port_names(ports: DataFrame) -> DataFrame:
 
 
 def port_name_variants(ports: DataFrame) -> DataFrame:
+    ship_package(ports.sparkSession)
     names = ports.select("port_name").distinct().withColumn("folded", fold_name(F.col("port_name")))
     counts = names.groupBy("folded").agg(F.count(F.lit(1)).alias("variants"))
     return names.join(counts.filter(F.col("variants") >= 2), "folded").select("port_name", "folded", "variants")

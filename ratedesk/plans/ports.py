@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratedesk.operators import ports as P
 from ratedesk.plans.common import kept
+from ratedesk.session import ship_package
 from ratedesk.sources import tables as T
 
 
@@ -32,6 +33,7 @@ def port_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     name-spelling edges, never name-name pairs); each name's cluster is the
     smallest name of its connected component.
     """
+    ship_package(spark)
     ports = T.port_lookup(spark, folder)
     names = ports.select("port_name").distinct().withColumn("_f", P.fold_name(F.col("port_name")))
     code_edges = ports.filter(F.col("port_code").isNotNull()).select(
@@ -66,6 +68,7 @@ def suggest_port_codes(spark: SparkSession, folder: str) -> DataFrame:
       two-letter country prefix; the prefix most lookup names of that country
       use is offered when no spelling matches.
     """
+    ship_package(spark)
     ports = T.port_lookup(spark, folder)
     unknown = P.unknown_port_names(kept(spark, folder), ports)
     names = unknown.groupBy("name").agg(

@@ -129,3 +129,16 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
         F.coalesce(F.col("has_contract"), F.lit(False)).alias("has_contract"),
     )
+
+
+def report_export(spark: SparkSession, folder: str, output: str | None = None, groups: int = 4) -> DataFrame:
+    """Write the coded report as one CSV output per sheet; return the manifest.
+
+    ``output`` defaults to a fresh folder under the shared folder; pointing a
+    rerun at the same ``output`` resumes a stopped export.
+    """
+    from ratedesk.session import new_output_dir
+    from ratedesk.sinks.export import export_report
+
+    report = R.rate_report(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder), keep_order=True)
+    return export_report(report, output or new_output_dir(spark, "report_export"), groups=groups)

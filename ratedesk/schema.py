@@ -114,3 +114,16 @@ def report_columns(charges: list[str] | None = None) -> list[str]:
 
 
 REPORT_COLUMNS: list[str] = report_columns()  # the 67-column import header
+
+# Stored table layouts, as Spark DDL.
+RATE_LINES_DDL = (
+    "workbook_id bigint, row_idx bigint, receipt string, load_port string, discharge_port string, "
+    "delivery string, effective_date date, expiry_date date, service_mode string, commodity string, "
+    "inclusive_surcharges string, charge string, rate_basis string, raw_20dry string, raw_40dry string, "
+    "raw_40hdry string, raw_45hdry string, received_at timestamp_ntz"
+)
+SHEET_CELLS_DDL = "workbook_id bigint, sheet string, row_no bigint, cells array<string>, received_at timestamp_ntz"
+CELL_PATCHES_DDL = (
+    "patch_id bigint, workbook_id bigint, row_idx bigint, column_name string, new_value string, "
+    "issued_at timestamp_ntz"
+)

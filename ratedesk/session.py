@@ -35,3 +35,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (never a local one)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "ratedesk.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Workers that run pandas UDFs or ``mapInPandas`` import the functions they
+    execute from this package. The package is zipped into the shared folder
+    and added with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(_SHIPPED_CONF, None) or spark.conf.get(_SHIPPED_CONF, None):
+        return
+    import io
+    import os
+    import zipfile
+
+    from ratedesk.sources.files import put_file
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("ratedesk", os.path.relpath(full, root)))
+    target = f"{shared_dir(spark)}/ratedesk/package-{uuid.uuid4().hex[:12]}.zip"
+    put_file(target, buf.getvalue())
+    sc.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, target)
