@@ -13,11 +13,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ratedesk.session import cut_lineage, ship_package
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFC form, trimmed of white space, fully case-folded."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
