@@ -57,62 +57,58 @@ def base_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _lane_counts(report: DataFrame, name: str) -> DataFrame:
-    return report.groupBy(*[F.col(f"`{c}`").alias(k) for c, k in REPORT_LANE.items()]).agg(
-        F.count(F.lit(1)).alias(name)
-    )
+def _sizes(spark: SparkSession, folder: str, k: DataFrame | None = None) -> DataFrame:
+    """Exact per-lane sizes of both reports (see ``report_sizes``)."""
+    k = k if k is not None else kept(spark, folder)
+    lanes = R.spec_lanes(k).cache()
+    return R.report_sizes(k, T.port_lookup(spark, folder), R.priced_charges(lanes))
 
 
 def lane_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Lanes producing several coded report rows, with the factors that explain them."""
+    """Lanes producing several coded report rows, with the factors that explain them.
+
+    ``rows_out`` is the lane's exact coded report row count, computed from its
+    charge and port multiplicities rather than by enumerating the rows, which
+    for a lane with many repeated charges can run into trillions.
+    """
     k = kept(spark, folder)
     ports = T.port_lookup(spark, folder)
-    per_charge = k.filter(F.col("charge").isNotNull()).groupBy(*S.LANE, "charge").agg(F.count(F.lit(1)).alias("_n"))
-    charge_factor = per_charge.groupBy(*S.LANE).agg(
-        F.aggregate(F.collect_list("_n"), F.lit(1).cast("long"), lambda a, x: a * x).alias("charge_factor")
-    )
-    names = ports.groupBy("port_name").agg(F.count(F.lit(1)).alias("_m"))
-    lanes = k.select(*S.LANE).distinct()
-    lanes = lanes.join(names.select(F.col("port_name").alias("origin"), F.col("_m").alias("_mo")), "origin", "left")
-    lanes = lanes.join(
-        names.select(F.col("port_name").alias("destination"), F.col("_m").alias("_md")), "destination", "left"
-    )
-    port_factor = (F.greatest(F.coalesce("_mo", F.lit(0)), F.lit(1)) * F.greatest(F.coalesce("_md", F.lit(0)), F.lit(1)))
-    lanes = lanes.select(*S.LANE, port_factor.cast("long").alias("port_factor"))
-    out = _lane_counts(R.rate_report(k, ports, current(spark, folder)), "rows_out").filter(F.col("rows_out") > 1)
-    cond = [out[c].eqNullSafe(lanes[c]) for c in S.LANE]
-    joined = out.join(lanes, cond).select(*[out[c] for c in S.LANE], "rows_out", "port_factor")
-    cond2 = [joined[c].eqNullSafe(charge_factor[c]) for c in S.LANE]
-    return joined.join(charge_factor, cond2, "left").select(
-        *[joined[c] for c in S.LANE],
-        "rows_out",
-        F.coalesce(charge_factor["charge_factor"], F.lit(1).cast("long")).alias("charge_factor"),
-        "port_factor",
+    sizes = R.report_sizes(k, ports, [])
+    return sizes.filter(F.col("coded_rows") > 1).select(
+        *S.LANE, F.col("coded_rows").alias("rows_out"), "charge_factor", "port_factor"
     )
 
 
 def report_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sheet: coded report rows and how many are exact repeats."""
-    report = rate_report(spark, folder)
-    distinct = report.groupBy(*[F.col(f"`{c}`") for c in report.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    """Per sheet: coded report rows and how many are exact repeats.
+
+    Both counts are exact and come from per-lane multiplicities: repeats arise
+    only inside a lane, from repeated price tuples and repeated lookup rows.
+    """
+    sizes = R.report_sizes(kept(spark, folder), T.port_lookup(spark, folder), [])
     return (
-        distinct.groupBy("workbook_id")
-        .agg(F.sum("_n").cast("long").alias("coded_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        sizes.groupBy("workbook_id")
+        .agg(
+            F.sum("coded_rows").cast("long").alias("coded_rows"),
+            F.sum("coded_distinct_rows").cast("long").alias("distinct_rows"),
+        )
         .withColumn("removed", F.col("coded_rows") - F.col("distinct_rows"))
     )
 
 
 def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One quality line per rate sheet."""
+    """One quality line per rate sheet; report sizes are exact counts."""
     k = kept(spark, folder).cache()
     ports = T.port_lookup(spark, folder)
-    cur = current(spark, folder)
+    sizes = _sizes(spark, folder, k)
     per = [
         distinct_rows(spark, folder).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("rows")),
         k.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("kept_rows")),
-        k.select(*S.LANE).distinct().groupBy("workbook_id").agg(F.count(F.lit(1)).alias("lanes")),
-        R.rate_report(k, ports, cur).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("coded_rows")),
-        R.rate_report_spec(k, ports, cur).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("spec_rows")),
+        sizes.groupBy("workbook_id").agg(
+            F.count(F.lit(1)).alias("lanes"),
+            F.sum("coded_rows").alias("coded_rows"),
+            F.sum("spec_rows").alias("spec_rows"),
+        ),
         unknown_port_names(k, ports).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("unknown_names")),
         validate_rate_lines(T.rate_lines(spark, folder))
         .filter(~F.col("valid"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ROUTE = "_route"
 
@@ -23,5 +23,5 @@ def write_split(df: DataFrame, folder: str, accept: Column, accepted: str, rejec
 
 def read_route(spark: SparkSession, folder: str, like: DataFrame, route: str) -> DataFrame:
     """One table of a split output, with the schema of the frame that was written."""
-    schema = like.schema.add(ROUTE, StringType())
+    schema = StructType([*like.schema.fields, StructField(ROUTE, StringType())])
     return spark.read.schema(schema).parquet(folder).filter(F.col(ROUTE) == route).drop(ROUTE)

@@ -251,3 +251,32 @@ def test_rate_changes_consecutive_starts(spark, sf001):
 ])
 def test_jobs_run_on_dirty_tables(spark, odd, job):
     job(spark, odd).count()
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_report_sizes_match_materialised_reports(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    from ratedesk.operators import report as R
+    from ratedesk.plans.common import current as current_of
+
+    k = kept(spark, folder)
+    ports_df = T.port_lookup(spark, folder)
+    cur = current_of(spark, folder)
+    spec = R.rate_report_spec(k, ports_df, cur)
+    sizes = R.report_sizes(k, ports_df, R.report_charges(spec))
+    coded = R.rate_report(k, ports_df, cur)
+    lane_cols = {"workbook_id": "workbook_id", "Rate - Valid from": "effective_date", "Rate - Valid to": "expiry_date",
+                 "Origin Port (name)": "origin", "Destination Port (name)": "destination", "Commodity": "commodity"}
+
+    def counts(report):
+        g = report.groupBy(*[F.col(f"`{a}`").alias(b) for a, b in lane_cols.items()])
+        return {tuple(r[:6]): (r["n"], r["d"]) for r in g.agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in report.columns])).alias("d")
+        ).collect()}
+
+    got = {tuple(r[:6]): r for r in sizes.collect()}
+    c, s = counts(coded), counts(spec)
+    assert set(got) == set(c) == set(s)
+    for key, r in got.items():
+        assert (r["coded_rows"], r["coded_distinct_rows"]) == c[key]
+        assert r["spec_rows"] == s[key][0] == s[key][1]
