@@ -18,10 +18,12 @@ ROW_KEY = ["workbook_id", "row_idx"]
 def distinct_rates(rate_lines: DataFrame) -> DataFrame:
     """One row per (workbook_id, row_idx): re-delivered copies count once.
 
-    Copies are equal in every column but ``received_at``, which is dropped. The
-    aggregate hash-partitions on the row key, which the correction join reuses.
+    Copies are equal in every column but ``received_at``, which is dropped, so
+    a plain ``distinct`` over the rest keeps exactly one row per key. Unlike
+    ``dropDuplicates(key)``, whose ``first()`` buffers force a sort-based
+    aggregate, it runs as a hash aggregate with map-side combining.
     """
-    return rate_lines.select(*S.RATE_COLUMNS).dropDuplicates(ROW_KEY)
+    return rate_lines.select(*S.RATE_COLUMNS).distinct()
 
 
 def latest_patches(patches: DataFrame) -> DataFrame:
