@@ -15,15 +15,22 @@ from ratedesk import schema as S
 ROW_KEY = ["workbook_id", "row_idx"]
 
 
-def distinct_rates(rate_lines: DataFrame) -> DataFrame:
-    """One row per (workbook_id, row_idx): re-delivered copies count once.
-
-    Copies are equal in every column but ``received_at``, which is dropped, so
-    a plain ``distinct`` over the rest keeps exactly one row per key. Unlike
-    ``dropDuplicates(key)``, whose ``first()`` buffers force a sort-based
-    aggregate, it runs as a hash aggregate with map-side combining.
+def counted_rates(rate_lines: DataFrame) -> DataFrame:
+    """One row per (workbook_id, row_idx) with ``copies``, its delivery count.
+
+    Copies are equal in every column but ``received_at``, so grouping on all
+    the other columns keeps exactly one row per key. Unlike
+    ``dropDuplicates(key)`` or ``first()``, whose string buffers force a
+    sort-based aggregate, this runs as a hash aggregate with map-side
+    combining. Every job that needs distinct rows or copy counts builds on
+    this one aggregate, so Spark reuses its shuffle across a job's branches.
     """
-    return rate_lines.select(*S.RATE_COLUMNS).distinct()
+    return rate_lines.groupBy(*S.RATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def distinct_rates(rate_lines: DataFrame) -> DataFrame:
+    """One row per (workbook_id, row_idx): re-delivered copies count once."""
+    return counted_rates(rate_lines).select(*S.RATE_COLUMNS)
 
 
 def latest_patches(patches: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratedesk import schema as S
 from ratedesk.functions.prices import spec_price, stripped
+from ratedesk.operators.cleaning import counted_rates
 
 REDELIVERED = "redelivered"
 
@@ -40,9 +41,6 @@ def is_valid(reasons: Column) -> Column:
 
 def validate_rate_lines(rate_lines: DataFrame) -> DataFrame:
     """One row per (workbook_id, row_idx): its columns, copies, reasons and validity."""
-    rows = rate_lines.groupBy("workbook_id", "row_idx").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in S.RATE_COLUMNS[2:]],
-    )
+    rows = counted_rates(rate_lines).select("workbook_id", "row_idx", "copies", *S.RATE_COLUMNS[2:])
     checked = rows.withColumn("reasons", row_reasons(F.col("copies")))
     return checked.withColumn("valid", is_valid(F.col("reasons")))

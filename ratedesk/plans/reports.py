@@ -12,7 +12,7 @@ from ratedesk.operators.ports import lane_port_codes as attach_lane_codes
 from ratedesk.operators.ports import unknown_port_names
 from ratedesk.operators.prices import expand_prices
 from ratedesk.operators.validation import validate_rate_lines
-from ratedesk.plans.common import current, distinct_rows, kept
+from ratedesk.plans.common import current, kept
 from ratedesk.sources import tables as T
 
 REPORT_LANE = {
@@ -102,7 +102,12 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
     ports = T.port_lookup(spark, folder)
     sizes = _sizes(spark, folder, k)
     per = [
-        distinct_rows(spark, folder).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("rows")),
+        validate_rate_lines(T.rate_lines(spark, folder))
+        .groupBy("workbook_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(~F.col("valid"), F.lit(1))).alias("invalid_rows"),
+        ),
         k.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("kept_rows")),
         sizes.groupBy("workbook_id").agg(
             F.count(F.lit(1)).alias("lanes"),
@@ -110,10 +115,6 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("spec_rows").alias("spec_rows"),
         ),
         unknown_port_names(k, ports).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("unknown_names")),
-        validate_rate_lines(T.rate_lines(spark, folder))
-        .filter(~F.col("valid"))
-        .groupBy("workbook_id")
-        .agg(F.count(F.lit(1)).alias("invalid_rows")),
         T.contract_headers(spark, folder).select("workbook_id").distinct().withColumn("has_contract", F.lit(True)),
     ]
     out = per[0]
