@@ -54,7 +54,19 @@ def expand_prices(df: DataFrame, profile: str = "coded", keep: list[str] | None
     45HDRY is dropped; amounts are never converted between currencies.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in S.PRICE_CELLS]
-    return df.select(*keep, price_struct(profile).alias("_price")).select(*keep, "_price.*")
+    parse = P.coded_price if profile == "coded" else P.spec_price
+    vote = P.majority_currency_coded if profile == "coded" else P.majority_currency_spec
+    # Each cell is parsed once into its own column; the vote reads each parsed
+    # currency several times, and a separate projection keeps Catalyst from
+    # inlining (and so repeating) the regex chain into every reference.
+    parsed = df.select(*keep, *[parse(F.col(c)).alias(f"_p{i}") for i, c in enumerate(S.KEPT_EQUIPMENT)])
+    return parsed.select(
+        *keep,
+        vote(F.col("_p0.currency"), F.col("_p1.currency"), F.col("_p2.currency")).alias("currency"),
+        F.col("_p0.amount").alias("20DC"),
+        F.col("_p1.amount").alias("40DC"),
+        F.col("_p2.amount").alias("40HC"),
+    )
 
 
 def zero_priced(prefix: str = "") -> "F.Column":
