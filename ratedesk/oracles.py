@@ -3,7 +3,7 @@
 Each query reads the desk's tables registered as views under their own names
 (``rate_lines``, ``cell_patches``, ``contract_headers``, ``port_lookup``,
 ``sheet_cells``). The SQL is written independently of the Spark plans: the
-import report, for example, is the original chain of left joins, one per
+import report, for example, is the legacy chain of left joins, one per
 charge, rather than the aggregate-and-explode plan the library runs.
 """
 
@@ -377,7 +377,7 @@ SELECT DISTINCT * FROM r WHERE port_name IS NOT NULL"""
 
 
 def _report_sql() -> str:
-    """The coded report as the original chain of left joins, one per charge."""
+    """The coded report as the legacy chain of left joins, one per charge."""
     joins, cols = [], []
     for i, code in enumerate(S.TEMPLATE_CHARGES):
         joins.append(
