@@ -60,8 +60,7 @@ def base_rates(spark: SparkSession, folder: str) -> DataFrame:
 def _sizes(spark: SparkSession, folder: str, k: DataFrame | None = None) -> DataFrame:
     """Exact per-lane sizes of both reports (see ``report_sizes``)."""
     k = k if k is not None else kept(spark, folder)
-    lanes = R.spec_lanes(k).cache()
-    return R.report_sizes(k, T.port_lookup(spark, folder), R.priced_charges(lanes))
+    return R.report_sizes(k, T.port_lookup(spark, folder), R.priced_charges_of_rows(k))
 
 
 def lane_fanout(spark: SparkSession, folder: str) -> DataFrame:

@@ -280,3 +280,12 @@ def test_report_sizes_match_materialised_reports(spark, request, folder_fixture)
     for key, r in got.items():
         assert (r["coded_rows"], r["coded_distinct_rows"]) == c[key]
         assert r["spec_rows"] == s[key][0] == s[key][1]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_priced_charges_from_rows_equal_from_lanes(spark, request, which):
+    from ratedesk.operators import report as R
+    from ratedesk.plans.common import kept
+
+    k = kept(spark, request.getfixturevalue(which))
+    assert R.priced_charges_of_rows(k) == R.priced_charges(R.spec_lanes(k))
