@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +40,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but computes the rows only once and keeps
+    them as compressed columns, so later branches read just what they need.
+    """
+    folder = new_output_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 _SHIPPED_CONF = "ratedesk.package.shipped"
 
 
@@ -44,18 +58,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Workers that run pandas UDFs or ``mapInPandas`` import the functions they
-    execute from this package. The package is zipped into the shared folder
-    and added with ``addPyFile``, which distributes it to every executor.
+    execute from this package. The package is zipped into the shared folder,
+    through Spark's own file systems, and added with ``addPyFile``, which
+    distributes it to every executor.
     """
     sc = spark.sparkContext
-    if sc.getConf().get(_SHIPPED_CONF, None) or spark.conf.get(_SHIPPED_CONF, None):
+    if spark.conf.get(_SHIPPED_CONF, None) == sc.applicationId:
         return
-    import io
-    import os
-    import zipfile
-
-    from ratedesk.sources.files import put_file
-
     root = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
@@ -64,7 +73,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.join("ratedesk", os.path.relpath(full, root)))
-    target = f"{shared_dir(spark)}/ratedesk/package-{uuid.uuid4().hex[:12]}.zip"
-    put_file(target, buf.getvalue())
-    sc.addPyFile(target)
-    spark.conf.set(_SHIPPED_CONF, target)
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/ratedesk/package-{uuid.uuid4().hex[:12]}.zip")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(buf.getvalue())
+    finally:
+        out.close()
+    sc.addPyFile(target.toString())
+    spark.conf.set(_SHIPPED_CONF, sc.applicationId)
