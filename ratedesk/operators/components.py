@@ -1,9 +1,10 @@
-"""Connected components of an undirected graph held as an edge table.
+"""Connected components of a graph given as an edge table.
 
-Alternating star contraction: each round points the larger neighbours of every
-vertex at its smallest neighbour, then the smaller ones, so long chains shorten
-geometrically and the number of rounds grows with the logarithm of the longest
-path. No component is ever gathered in one task.
+Every round replaces each vertex's links by links to the smallest vertex next to
+it, first upwards ("large star"), then downwards ("small star"). Paths shrink by
+a constant factor per round, so a chain of n vertices needs about log n rounds,
+and the loop ends only when the links no longer change. All work is joins and
+map-side combined aggregates on the edge table; nothing is collected.
 """
 
 from __future__ import annotations
@@ -14,38 +15,36 @@ from pyspark.sql import functions as F
 from ratedesk.session import staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(v, component)`` for every vertex of ``edges``: the smallest vertex it can reach.
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum of the links."""
+    mixed = F.xxhash64("v", "root")
+    return tuple(links.agg(F.count("*"), F.bit_xor(mixed), F.sum(mixed % (1 << 31))).first())
 
-    ``edges`` has two columns of one orderable type. Self-loops and edges with
-    a null end are ignored, so a vertex that has only those is not returned.
-    """
-    a, b = edges.columns
-    edges = (
-        edges.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-    )
-    current, seen = staged(edges, "components"), None
-    while (now := _fingerprint(current)) != seen:
-        current, seen = staged(_small_star(_large_star(current)), "components"), now
-    roots = current.select("v").distinct().select("v", F.col("v").alias("component"))
-    return current.select(F.col("u").alias("v"), F.col("v").alias("component")).union(roots)
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
+def component_roots(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(v, root)`` for every vertex that is not itself the smallest of its component.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every vertex's larger neighbours to the smallest vertex next to it."""
-    both = edges.union(edges.select("v", "u")).toDF("n", "nb")
-    least = both.groupBy("n").agg(F.min("nb").alias("m")).select("n", F.least("n", "m").alias("m"))
-    return both.where("nb > n").join(least, "n").select(F.col("nb").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every vertex and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()
+    ``edges`` are undirected pairs in columns ``a`` and ``b`` of one orderable
+    type. Repeated edges, loops and edges with a null end add nothing. A vertex
+    missing from the result is its own root.
+    """
+    links = staged(
+        edges.select(F.greatest(a, b).alias("v"), F.least(a, b).alias("root"), (F.col(a) != F.col(b)).alias("_open"))
+        .filter("_open")
+        .select("v", "root")
+        .distinct(),
+        "components",
+    )
+    mark = _fingerprint(links)
+    while mark[0]:
+        both = links.union(links.select(F.col("root").alias("v"), F.col("v").alias("root")))
+        lowest = both.groupBy("v").agg(F.least(F.min("root"), F.col("v")).alias("low"))
+        large = both.join(lowest, "v").filter(F.col("root") > F.col("v")).select(F.col("root").alias("v"), F.col("low").alias("root"))
+        lowest = large.groupBy("v").agg(F.min("root").alias("low"))
+        ends = F.explode(F.array("v", "root")).alias("v")
+        small = large.join(lowest, "v").select(ends, F.col("low").alias("root")).filter(F.col("v") != F.col("root"))
+        links = staged(small.distinct(), "components")
+        previous, mark = mark, _fingerprint(links)
+        if mark == previous:
+            break
+    return links

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import os
+import re
+import tempfile
 import uuid
 import zipfile
 
@@ -16,12 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Lineage cuts and job outputs (quarantines, exports, stream checkpoints) go
-    under it, so they survive the loss of any executor.
+    under it, so they survive the loss of any executor. A local session that
+    names no folder gets a temporary one, as its executors share this machine.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
         folder = spark.sparkContext._jsc.sc().getCheckpointDir()
         folder = folder.get() if folder.isDefined() else None
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="ratedesk-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     if not folder:
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder for this job")
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
