@@ -22,7 +22,7 @@ from ratedesk.llm.hashing import mixed, shingle_hashes, word_hashes
 from ratedesk.session import ship_package, staged
 
 #: Characters of text in a block of documents, and blocks for each range of hashes.
-BLOCK_CHARS, BLOCKS_PER_RANGE = 8_000_000, 4
+BLOCK_CHARS, BLOCKS_PER_RANGE = 4_000_000, 4
 #: Weight of the word's overall frequency against its counts after the previous word.
 SMOOTHING = 2.0
 
@@ -44,12 +44,11 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return mixed(tokens, 11) | np.uint64(1), shingle_hashes(tokens, 2) & ~np.uint64(1)
 
 
-def _distinct(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct n-grams of a block, each occurrence's place among them, counts in the target and in all."""
-    lists = [np.concatenate(ngrams(t)) for t in docs["text"]]
-    keys, place = np.unique(np.concatenate(lists), return_inverse=True)
-    target = np.repeat(docs["target"].to_numpy(bool), [len(x) for x in lists])
-    return keys, place, np.bincount(place[target], minlength=len(keys)), np.bincount(place, minlength=len(keys))
+def _counted(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values of the lists, and how often each occurs."""
+    values = np.sort(np.concatenate([np.empty(0, np.uint64), *lists]))
+    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    return values[starts], np.diff(starts, append=len(values))
 
 
 def _losses(own: np.ndarray, n: int, counts: np.ndarray, total: float, words: int, scale: float) -> float:
@@ -78,7 +77,11 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
 
     def send(block: pd.DataFrame) -> pd.DataFrame:
-        keys, _, target, every = _distinct(block)
+        grams = [np.concatenate(ngrams(t)) for t in block["text"]]
+        keys, every = _counted(grams)
+        own, counts = _counted([g for g, in_target in zip(grams, block["target"], strict=True) if in_target])
+        target = np.zeros(len(keys), np.int64)
+        target[np.searchsorted(keys, own)] = counts
         cuts = np.searchsorted(keys, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits))
         parts = [np.split(x, cuts) for x in (keys, target, every)]
         rows = [(r, pack(np.diff(k, prepend=np.uint64(0))), pack(t), pack(e)) for r, (k, t, e) in enumerate(zip(*parts, strict=True)) if len(k)]
@@ -86,11 +89,16 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
 
     def add_up(sent: pd.DataFrame) -> pd.DataFrame:
         lists = [np.cumsum(unpack(k), dtype=np.uint64) for k in sent["keys"]]
-        keys, place = np.unique(np.concatenate(lists), return_inverse=True)
-        sums = [np.bincount(place, np.concatenate([unpack(x) for x in sent[c]]).astype(float), len(keys)) for c in ("target", "every")]
+        keys, _ = _counted(lists)
+        places = [np.searchsorted(keys, x) for x in lists]
         word = (keys & np.uint64(1)).astype(bool)
-        ends = np.cumsum([len(x) for x in lists])[:-1]
-        back = [[pack(x.astype(np.uint64)) for x in np.split(s[place], ends)] for s in sums]
+        back, sums = [], []
+        for column in ("target", "every"):
+            total = np.zeros(len(keys), np.uint64)
+            for place, counts in zip(places, sent[column], strict=True):
+                total[place] += unpack(counts)
+            back.append([pack(total[place]) for place in places])
+            sums.append(total)
         facts = np.zeros((len(sent), 3))
         facts[0] = word.sum(), sums[0][word].sum(), sums[1][word].sum()
         return pd.DataFrame({"block": sent["block"], "hashes": sent["hashes"], "target": back[0], "every": back[1], "words": facts[:, 0], "target_tokens": facts[:, 1], "tokens": facts[:, 2]})
@@ -102,16 +110,16 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
 
     def score(block: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         totals = totals.sort_values("hashes")
-        _, place, _, _ = _distinct(block)
+        grams = [np.concatenate(ngrams(t)) for t in block["text"]]
+        keys, _ = _counted(grams)
         target, every = (np.concatenate([unpack(x) for x in totals[c]]).astype(float) for c in ("target", "every"))
-        rows, at = [], 0
-        for text, in_target in zip(block["text"], block["target"], strict=True):
-            n = len(word_hashes(text)) + 1
-            mine = place[at : at + 2 * n + 1]
-            at += len(mine)
+        rows = []
+        for own, in_target in zip(grams, block["target"], strict=True):
+            n = len(own) // 2
             if n == 1 or not target_tokens:
                 rows.append((n - 1, None, None, None))
                 continue
+            mine = np.searchsorted(keys, own)
             _, which, often = np.unique(mine, return_inverse=True, return_counts=True)
             own = often[which]
             a = _losses(own * in_target, n, target[mine], target_tokens, words, 1.0)
