@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratedesk.session import ship_package
+from ratedesk.session import ship_package, staged
 
 #: A cut needs this many characters since the last one, then comes at one position in CUT_ONE_IN.
 MIN_CHARS, CUT_ONE_IN = 16, 24
@@ -108,6 +108,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     counts = named.mapInPandas(_first_halves, "d1 bigint").groupBy("d1").agg(F.count("*").alias("n"))
     places = named.mapInPandas(_places, f"id {kind}, at int, d1 bigint, d2 bigint")
     places = places.join(counts.filter("n > 1").select("d1"), "d1", "left_semi")
+    places = staged(places, "chunks")
     owners = places.groupBy("d1", "d2").agg(F.min("id").alias("owner"), F.count("*").alias("n")).filter("n > 1")
     repeats = places.join(owners, ["d1", "d2"]).groupBy("id").agg(F.collect_set(F.struct("at", (F.col("id") == F.col("owner")).alias("own"))).alias("repeats"))
     spans = "array<struct<start: int, end: int>>"
