@@ -44,21 +44,22 @@ def normal(text: str | None) -> str:
     return unicodedata.normalize("NFC", text or "").lower()
 
 
-def word_hashes(text: str | None, letters: int | None = None) -> np.ndarray:
-    """One hash per word, in text order; null and wordless texts give none.
-
-    With ``letters``, only the first so many letters of each word count.
-    """
+def prefix_hashes(text: str | None, letters: tuple[int | None, ...]) -> list[np.ndarray]:
+    """For each entry of ``letters``, a hash of so many first letters of every word (None: the whole word)."""
     codes = np.frombuffer(normal(text).encode("utf-32-le", "surrogatepass"), np.uint32)
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = _in_word()[codes]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    if letters:
-        ends = np.minimum(ends, starts + letters)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(0x632BE5AB)) * _power("up", len(codes)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power("down", len(codes) + 1)[starts])
+    before, back = sums[starts], _power("down", len(codes) + 1)[starts]
+    return [mixed((sums[np.minimum(ends, starts + n) if n else ends] - before) * back) for n in letters]
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, in text order; null and wordless texts give none."""
+    return prefix_hashes(text, (None,))[0]
 
 
 def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
@@ -75,12 +76,12 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
 
 def occurrence_labelled(values: np.ndarray) -> np.ndarray:
     """Make repeats distinct: the n-th occurrence of a value is labelled with n."""
+    ranked = np.sort(values)
+    if (ranked[1:] != ranked[:-1]).all():
+        return values
     order = np.argsort(values, kind="stable")
-    ranked = values[order]
     first = np.ones(len(values), bool)
     first[1:] = ranked[1:] != ranked[:-1]
-    if first.all():
-        return values
     place = np.arange(len(values))
     number = np.empty(len(values), np.uint64)
     number[order] = place - np.maximum.accumulate(np.where(first, place, 0))

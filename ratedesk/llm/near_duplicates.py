@@ -39,19 +39,21 @@ def labelled_shingles(text: str | None, k: int = SHINGLE_WORDS) -> np.ndarray:
     return occurrence_labelled(shingle_hashes(word_hashes(text), k))
 
 
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """Positions of the ``count`` smallest values, in text order."""
-    if len(values) > 16 * count:
-        below = np.flatnonzero(values < np.uint64((1 << 64) // len(values) * 4 * count))
-        if len(below) >= count:
-            return np.sort(below[np.argsort(values[below])[:count]])
-    return np.sort(np.argsort(values)[:count])
-
-
 def order_sketch(shingles: np.ndarray, tuples: int = TUPLES, size: int = TUPLE_SHINGLES) -> list[int]:
     """One hash for each tuple of smallest shingles in text order."""
-    picked = [shingles[_smallest(mixed(shingles, j + 1), size)] for j in range(tuples)]
-    return [int(shingle_hashes(mixed(p, j), len(p))[0].view(np.int64)) for j, p in enumerate(picked)]
+    size = min(size, len(shingles))
+    orders = mixed(np.arange(1, tuples + 1, dtype=np.uint64))
+    at_once = max(1, 4_000_000 // len(shingles))  # bounds the memory for long texts
+    keys = []
+    for some in np.split(orders, range(at_once, tuples, at_once)):
+        ranks = (shingles ^ some[:, None]) * (some[:, None] | np.uint64(1))
+        last = np.partition(ranks, size - 1, axis=1)[:, size - 1 : size]
+        picked = shingles[np.nonzero(ranks <= last)[1]].reshape(len(some), size)
+        key = some
+        for column in picked.T:
+            key = mixed(key + column)
+        keys += key.view(np.int64).tolist()
+    return keys
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARITY) -> float:

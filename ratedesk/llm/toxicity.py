@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratedesk.llm.hashing import mixed, word_hashes
+from ratedesk.llm.hashing import mixed, prefix_hashes, word_hashes
 from ratedesk.session import ship_package, staged
 
 #: Most labelled documents used for each of the three parts; larger tables are sampled by a hash of the id.
@@ -51,7 +51,8 @@ def _hashes(words: tuple[str, ...]) -> np.ndarray:
 
 def term_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word of the text as itself and as its first four and five letters."""
-    return word_hashes(text), mixed(word_hashes(text, 4), 4), mixed(word_hashes(text, 5), 5)
+    words, four, five = prefix_hashes(text, (None, 4, 5))
+    return words, mixed(four, 4), mixed(five, 5)
 
 
 def _within(values: np.ndarray, table: np.ndarray) -> np.ndarray:
