@@ -146,16 +146,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
     texts = staged(docs.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
 
-    # One comparison per document joins most classes; what is left to compare are pairs still apart.
+    # One comparison per document joins most classes. Pairs whose ends then lead to the same
+    # document, in two steps at most, are in one class already and need no comparison.
     first = pairs.groupBy("id").agg(F.min("hub").alias("hub"))
     links = staged(_verified(first, texts), "links")
-    roots = component_roots(links, "id", "hub")
+    above = links.toDF("hub", "top")
+    roots = links.join(above, "hub", "left").select("id", F.coalesce("top", "hub").alias("root"))
     apart = pairs.join(first, ["id", "hub"], "left_anti")
     for end in ("id", "hub"):
-        apart = apart.join(roots.select(F.col("v").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+        apart = apart.join(roots.toDF(end, f"{end}_root"), end, "left")
     apart = apart.filter(F.coalesce("id_root", "id") != F.coalesce("hub_root", "hub")).select("id", "hub")
-    more = _verified(apart, texts)
-    roots = component_roots(roots.toDF("id", "hub").union(more), "id", "hub")
+    roots = component_roots(links.union(_verified(apart, texts)), "id", "hub")
 
     repeated = copies.filter("n > 1").select("copy", "copy_id")
     return (

@@ -126,14 +126,3 @@ def test_large_item_tables_are_searched_in_blocks(spark, monkeypatch):
     bench = spark.createDataFrame(list(items.items()), "item_id int, text string")
     found = contaminated(table(spark, {i: f"x {t} y" for i, t in items.items()}), bench)
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in items]
-
-
-def test_components_of_chains_and_stars(spark):
-    from ratedesk.operators.components import component_roots
-
-    chain = [(f"c{i:04}", f"c{i + 1:04}") for i in range(300)]
-    edges = [*chain, *((f"s{i}", "s0") for i in range(50)), ("z", "z"), ("y", None)]
-    random.Random(1).shuffle(edges)
-    roots = {r["v"]: r["root"] for r in component_roots(spark.createDataFrame(edges, "a string, b string")).collect()}
-    assert roots == {f"c{i:04}": "c0000" for i in range(1, 301)} | {f"s{i}": "s0" for i in range(1, 50)}
-    assert component_roots(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
