@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-SERIAL = r"^[0-9]+$"
+ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+SERIAL = r"^[0-9]+\z"
 SERIAL_EPOCH = "1899-12-30"
-MAX_SERIAL_DIGITS = 7  # beyond year 9999
+LAST_SERIAL = 2_958_465  # 9999-12-31
 
 
 def _iso(c: Column) -> Column:
@@ -26,8 +26,8 @@ def _dmy(c: Column) -> Column:
 
 
 def _serial(c: Column) -> Column:
-    days = F.when(c.rlike(SERIAL) & (F.length(c) <= MAX_SERIAL_DIGITS), c.try_cast("int"))
-    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)
+    days = F.when(c.rlike(SERIAL), F.regexp_replace(c, "^0+(?=[0-9])", "").try_cast("long"))
+    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.when(days <= LAST_SERIAL, days.cast("int")))
 
 
 def sheet_date(c: Column) -> Column:

@@ -13,10 +13,11 @@ def _precedence():
     """Ascending sort key whose minimum is the current row of a workbook.
 
     Latest received_at first; ties to the smallest contract number, then
-    customer, then carrier, nulls last.
+    customer, then carrier, nulls last. Times compare as stored, whatever the
+    session's time zone.
     """
     return F.struct(
-        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("t"),
+        F.expr("timestamp_ntz'9999-12-31 00:00:00' - cast(received_at as timestamp_ntz)").alias("t"),
         F.col("contract_number").isNull().alias("n1"),
         F.col("contract_number").alias("v1"),
         F.col("customer").isNull().alias("n2"),

@@ -13,10 +13,10 @@ REDELIVERED = "redelivered"
 
 
 def bad_price(c: str) -> Column:
-    """A non-blank cell that strict rules read as neither amount nor currency."""
+    """A non-blank cell that strict rules read as neither amount nor currency; a zero is an amount."""
     p = spec_price(F.col(c))
     blank = F.coalesce(stripped(F.col(c)) == "", F.lit(True))
-    return ~blank & p["amount"].isNull() & p["currency"].isNull()
+    return ~blank & p["amount"].isNull() & p["currency"].isNull() & ~p["zero"]
 
 
 def row_reasons(copies: Column) -> Column:

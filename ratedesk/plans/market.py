@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratedesk import schema as S
+from ratedesk.operators.contracts import CONTRACT_FIELDS, attach_contract
 from ratedesk.operators.prices import expand_prices
 from ratedesk.plans.common import current, kept, with_carrier
 from ratedesk.plans.reports import base_rates
@@ -194,3 +195,46 @@ def approx_lane_counts(spark: SparkSession, folder: str, lg_config_k: int = 12)
         F.hll_sketch_estimate(F.hll_sketch_agg(lane_key, lg_config_k)).alias("approx_lanes"),
         F.hll_sketch_estimate(F.hll_sketch_agg(route_key, lg_config_k)).alias("approx_routes"),
     )
+
+
+def _coded_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated base rates with both port codes, a currency and a high-cube price, once per port pair."""
+    needed = ["origin_code", "destination_code", "currency", "40HC"]
+    rows = base_rates(spark, folder).dropna(subset=needed).filter("effective_date <= expiry_date")
+    return rows.select("workbook_id", "row_idx", *needed, "effective_date", "expiry_date").distinct()
+
+
+def _monthly_index(offers: DataFrame) -> DataFrame:
+    months = F.expr("sequence(trunc(effective_date, 'month'), trunc(expiry_date, 'month'), interval 1 month)")
+    series = ["origin_code", "destination_code", "currency"]
+    index = offers.withColumn("month", F.explode(months)).groupBy(*series, "month").agg(
+        F.count(F.lit(1)).alias("rates"), F.count_distinct("workbook_id").alias("workbooks"), F.median("40HC").alias("median_40hc")
+    )
+    before = Window.partitionBy(*series).orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return index.withColumn("prev_median_40hc", F.when(follows, F.lag("median_40hc").over(before)))
+
+
+def market_rate_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Median base freight in force per coded port pair, currency and month, with the month before."""
+    return _monthly_index(_coded_offers(spark, folder))
+
+
+def contract_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sheet's base freight against the market of the month in which its rates start.
+
+    Only months with two or more sheets and a positive median compare.
+    """
+    offers = _coded_offers(spark, folder)
+    market = _monthly_index(offers).filter("workbooks >= 2 and median_40hc > 0")
+    market = market.select("origin_code", "destination_code", "currency", "month", "median_40hc")
+    compared = offers.withColumn("month", F.trunc("effective_date", "month")).join(market, ["origin_code", "destination_code", "currency", "month"], "left")
+    sheets = compared.groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count("median_40hc").alias("compared"),
+        F.count_if(F.col("40HC") > F.col("median_40hc")).alias("above"),
+        F.avg(F.col("40HC") / F.col("median_40hc")).alias("avg_ratio"),
+    )
+    return attach_contract(sheets, current(spark, folder)).select(
+        "workbook_id", *CONTRACT_FIELDS, "offers", "compared", "above", "avg_ratio"
+    )

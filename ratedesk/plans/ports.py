@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratedesk.operators import ports as P
+from ratedesk.operators.components import component_roots
 from ratedesk.plans.common import kept
 from ratedesk.session import ship_package
 from ratedesk.sources import tables as T
@@ -43,15 +44,10 @@ def port_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.lit("n:"), "port_name").alias("src"), F.concat(F.lit("f:"), "_f").alias("dst")
     )
     edges = code_edges.union(fold_edges).distinct()
-    vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
-    labels = vertices.select(
-        "v", F.when(F.col("v").startswith("n:"), F.substring(F.col("v"), 3, 1 << 20))
-        .alias("label")
-    )
-    components = P.connected_components(edges, labels)
-    named = components.filter(F.col("v").startswith("n:")).select(
-        F.substring(F.col("v"), 3, 1 << 20).alias("port_name"), F.col("label").alias("cluster")
-    )
+    roots = component_roots(edges, "src", "dst").withColumnRenamed("v", "_v")
+    named = names.select("port_name", F.concat(F.lit("n:"), "port_name").alias("_v")).join(roots, "_v", "left")
+    named = named.select("port_name", F.coalesce("root", "_v").alias("_root"))
+    named = named.join(named.groupBy("_root").agg(F.min("port_name").alias("cluster")), "_root").drop("_root")
     codes = ports.join(named, "port_name").groupBy("cluster").agg(P.sorted_codes().alias("codes"))
     sizes = named.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return named.join(sizes, "cluster").join(codes, "cluster").select("port_name", "cluster", "cluster_size", "codes")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratedesk import schema as S
 from ratedesk.operators import lanes as L
 from ratedesk.operators import report as R
+from ratedesk.operators.cleaning import kept_rates
 from ratedesk.operators.ports import lane_port_codes as attach_lane_codes
 from ratedesk.operators.ports import unknown_port_names
 from ratedesk.operators.prices import expand_prices
@@ -15,16 +16,6 @@ from ratedesk.operators.validation import validate_rate_lines
 from ratedesk.plans.common import current, kept
 from ratedesk.sources import tables as T
 
-REPORT_LANE = {
-    "workbook_id": "workbook_id",
-    "Rate - Valid from": "effective_date",
-    "Rate - Valid to": "expiry_date",
-    "Origin Port (name)": "origin",
-    "Destination Port (name)": "destination",
-    "Commodity": "commodity",
-}
-
-
 def rate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The coded import report: workbook_id plus the 67 import columns."""
     return R.rate_report(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder))
@@ -35,6 +26,25 @@ def rate_report_spec(spark: SparkSession, folder: str) -> DataFrame:
     return R.rate_report_spec(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder))
 
 
+def rate_report_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The coded import report with one row per lane, port pair, charge and price."""
+    return R.rate_report_long(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder))
+
+
+def import_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What manual cell corrections change in an import that was loaded without them.
+
+    Rows of the long report that stand only in the import before the corrections
+    are ``removed``, those only in the one after them ``added``.
+    """
+    rates, ports = T.rate_lines(spark, folder), T.port_lookup(spark, folder)
+    uncorrected = kept_rates(rates, T.cell_patches(spark, folder).filter(F.lit(False)))
+    before = R.rate_report_long(uncorrected, ports, current(spark, folder))
+    both = before.withColumn("change", F.lit("removed")).union(rate_report_long(spark, folder).withColumn("change", F.lit("added")))
+    changed = both.groupBy(*before.columns).agg(F.min("change").alias("change"), F.count(F.lit(1)).alias("_n"))
+    return changed.filter("_n = 1").select("change", *before.columns)
+
+
 def report_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     """The spec report flattened to one row per lane, port pair and priced charge."""
     report = rate_report_spec(spark, folder)
@@ -73,7 +83,7 @@ def lane_fanout(spark: SparkSession, folder: str) -> DataFrame:
     k = kept(spark, folder)
     ports = T.port_lookup(spark, folder)
     sizes = R.report_sizes(k, ports, [])
-    return sizes.filter(F.col("coded_rows") > 1).select(
+    return sizes.filter(F.coalesce(F.col("coded_rows") > 1, F.lit(True))).select(
         *S.LANE, F.col("coded_rows").alias("rows_out"), "charge_factor", "port_factor"
     )
 
@@ -88,8 +98,8 @@ def report_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return (
         sizes.groupBy("workbook_id")
         .agg(
-            F.sum("coded_rows").cast("long").alias("coded_rows"),
-            F.sum("coded_distinct_rows").cast("long").alias("distinct_rows"),
+            R.exact_sum("coded_rows").alias("coded_rows"),
+            R.exact_sum("coded_distinct_rows").alias("distinct_rows"),
         )
         .withColumn("removed", F.col("coded_rows") - F.col("distinct_rows"))
     )
@@ -110,8 +120,8 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
         k.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("kept_rows")),
         sizes.groupBy("workbook_id").agg(
             F.count(F.lit(1)).alias("lanes"),
-            F.sum("coded_rows").alias("coded_rows"),
-            F.sum("spec_rows").alias("spec_rows"),
+            R.exact_sum("coded_rows").alias("coded_rows"),
+            R.exact_sum("spec_rows").alias("spec_rows"),
         ),
         unknown_port_names(k, ports).groupBy("workbook_id").agg(F.count(F.lit(1)).alias("unknown_names")),
         T.contract_headers(spark, folder).select("workbook_id").distinct().withColumn("has_contract", F.lit(True)),
@@ -120,9 +130,13 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
     for t in per[1:]:
         out = out.join(t, "workbook_id", "left")
     counts = ["rows", "kept_rows", "lanes", "coded_rows", "spec_rows", "unknown_names", "invalid_rows"]
+    no_lanes = F.col("lanes").isNull()  # a sheet without lanes has no report rows; a null size is one too large to state
     return out.select(
         "workbook_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        *[
+            (F.when(no_lanes, F.lit(0)).otherwise(F.col(c)) if c in ("coded_rows", "spec_rows") else F.coalesce(c, F.lit(0))).cast("long").alias(c)
+            for c in counts
+        ],
         F.coalesce(F.col("has_contract"), F.lit(False)).alias("has_contract"),
     )
 

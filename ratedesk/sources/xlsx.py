@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -54,11 +55,11 @@ def _text_of(node) -> str:
 def _number_text(v: str) -> str:
     """Render a stored number as a reader would show it: whole numbers without '.0'."""
     try:
-        f = float(v)
-    except ValueError:
+        number = Decimal(v)
+    except InvalidOperation:
         return v
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
+    if number.is_finite() and number == number.to_integral_value():
+        return str(int(number))
     return v
 
 
