@@ -56,9 +56,7 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled good."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    joined = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left")
-    return language_model.cross_entropy_difference(joined, F.col("good_id").isNotNull())
+    return language_model.cross_entropy_difference(docs, labels.filter("quality = 1").select("doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

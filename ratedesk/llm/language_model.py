@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratedesk.llm.hashing import mixed, shingle_hashes, word_hashes
@@ -59,27 +59,36 @@ def _losses(own: np.ndarray, n: int, counts: np.ndarray, total: float, words: in
     return float(-np.log((pairs + SMOOTHING * overall) / (tokens[:-1] + SMOOTHING)).mean())
 
 
-def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
-    ``is_target`` marks the documents of the target corpus; null means no. Each
+    The first column of ``target`` lists the ids of the target corpus. Each
     document is scored by counts that leave out its own, so a target document
     gains nothing from having been counted. A text without words has null
     losses and score, as have all texts if no target document has words. Rows
     without an id, or repeating one, are documents like any other.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     range_bits = max(1, int(blocks // BLOCKS_PER_RANGE)).bit_length()
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
-
-    def send(block: pd.DataFrame) -> pd.DataFrame:
+    # Both tables are dealt out by a hash of the id, so that texts move once, without a join.
+    mark = F.xxhash64(F.col("id").cast(kind))
+    docs = docs.withColumn("mark", mark).withColumn("block", F.pmod("mark", F.lit(blocks)))
+    marks = target.select(F.col(target.columns[0]).alias("id")).filter("id is not null").select(mark.alias("mark")).distinct()
+    marks = marks.groupBy(F.pmod("mark", F.lit(blocks)).alias("block")).agg(F.collect_list("mark").alias("marks"))
+
+    def in_target(block: pd.DataFrame, marks: pd.Series) -> np.ndarray:
+        return np.isin(block["mark"], np.concatenate([np.empty(0, np.int64), *marks.dropna()]))
+
+    def send(block: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        if not len(block):
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("hashes", "keys", "target", "every", "block")})
         grams = [np.concatenate(ngrams(t)) for t in block["text"]]
         keys, every = _counted(grams)
-        own, counts = _counted([g for g, in_target in zip(grams, block["target"], strict=True) if in_target])
+        own, counts = _counted([g for g, chosen in zip(grams, in_target(block, marks["marks"]), strict=True) if chosen])
         target = np.zeros(len(keys), np.int64)
         target[np.searchsorted(keys, own)] = counts
         cuts = np.searchsorted(keys, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits))
@@ -103,18 +112,21 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
         facts[0] = word.sum(), sums[0][word].sum(), sums[1][word].sum()
         return pd.DataFrame({"block": sent["block"], "hashes": sent["hashes"], "target": back[0], "every": back[1], "words": facts[:, 0], "target_tokens": facts[:, 1], "tokens": facts[:, 2]})
 
-    sent = docs.groupBy("block").applyInPandas(send, "hashes int, keys binary, target binary, every binary, block bigint")
+    sent = docs.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(send, "hashes int, keys binary, target binary, every binary, block bigint")
     totals = sent.groupBy("hashes").applyInPandas(add_up, "block bigint, hashes int, target binary, every binary, words double, target_tokens double, tokens double")
     totals = staged(totals, "ngram-totals")
     words, target_tokens, tokens = (x or 0.0 for x in totals.agg(F.sum("words"), F.sum("target_tokens"), F.sum("tokens")).first())
 
     def score(block: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-        totals = totals.sort_values("hashes")
+        if not len(block):
+            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("id", "tokens", "target_loss", "background_loss", "score")})
+        chosen = in_target(block, totals["marks"])
+        totals = totals[totals["marks"].isna()].sort_values("hashes")
         grams = [np.concatenate(ngrams(t)) for t in block["text"]]
         keys, _ = _counted(grams)
         target, every = (np.concatenate([unpack(x) for x in totals[c]]).astype(float) for c in ("target", "every"))
         rows = []
-        for own, in_target in zip(grams, block["target"], strict=True):
+        for own, counted in zip(grams, chosen, strict=True):
             n = len(own) // 2
             if n == 1 or not target_tokens:
                 rows.append((n - 1, None, None, None))
@@ -122,11 +134,12 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
             mine = np.searchsorted(keys, own)
             _, which, often = np.unique(mine, return_inverse=True, return_counts=True)
             own = often[which]
-            a = _losses(own * in_target, n, target[mine], target_tokens, words, 1.0)
+            a = _losses(own * counted, n, target[mine], target_tokens, words, 1.0)
             b = _losses(own, n, every[mine], tokens, words, target_tokens / tokens)
             rows.append((n, a, b, a - b))
         return pd.concat([block[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["tokens", "target_loss", "background_loss", "score"])], axis=1)
 
-    pairs = docs.groupBy("block").cogroup(totals.select("block", "hashes", "target", "every").groupBy("block"))
+    totals = totals.select("block", "hashes", "target", "every").unionByName(marks, allowMissingColumns=True)
+    pairs = docs.groupBy("block").cogroup(totals.groupBy("block"))
     scored = pairs.applyInPandas(score, f"id {kind}, tokens bigint, target_loss double, background_loss double, score double")
     return scored.withColumnRenamed("id", id_col)

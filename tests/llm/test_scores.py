@@ -10,7 +10,6 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ratedesk.llm.language_model import SMOOTHING, cross_entropy_difference, pack, unpack
 from ratedesk.llm.personal_data import KINDS, find_spans, luhn, personal_data, span_digest
@@ -46,14 +45,14 @@ def test_losses_equal_models_of_dictionaries(spark, monkeypatch, block):
     texts = {i: " ".join(vocabulary[(i * j * j + j) % (20 + i % 20)] for j in range(5 + 3 * i)) for i in range(40)} | {50: None, 51: "", 52: "unseen"}
     target = {i for i in texts if i % 3 == 0}
     docs = table(spark, texts)
-    got = {r["doc_id"]: r for r in cross_entropy_difference(docs, F.col("doc_id") % 3 == 0).collect()}
+    got = {r["doc_id"]: r for r in cross_entropy_difference(docs, docs.filter("doc_id % 3 = 0").select("doc_id")).collect()}
     for i, (a, b) in losses(texts, target).items():
         if i in (50, 51):
             assert got[i]["score"] is None and got[i]["tokens"] == 0
         else:
             assert (got[i]["target_loss"], got[i]["background_loss"], got[i]["score"]) == pytest.approx((a, b, a - b))
-    assert cross_entropy_difference(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
-    assert cross_entropy_difference(docs, F.lit(None).cast("boolean")).filter("score is not null").count() == 0
+    assert cross_entropy_difference(spark.createDataFrame([], SCHEMA), docs.select("doc_id")).count() == 0
+    assert cross_entropy_difference(docs, docs.filter("false").select("doc_id")).filter("score is not null").count() == 0
 
 
 @given(st.lists(st.integers(0, 2**64 - 1)))
