@@ -21,7 +21,8 @@ from ratedesk.session import ship_package, staged
 #: Vectors that train the partitions, links of each in the graph, and hidden units of the classifier.
 SAMPLE_ROWS, GRAPH_LINKS, HIDDEN = 6000, 10, 128
 #: Rows aimed at in a part, bounds on the number of parts, and the share of parts that a query visits.
-PART_ROWS, FEWEST_PARTS, MOST_PARTS, VISITED = 1500, 8, 256, 0.3
+#: Vectors without clear clusters need a large share for a recall of 0.9; clustered ones do with far less.
+PART_ROWS, FEWEST_PARTS, MOST_PARTS, VISITED = 1500, 8, 256, 0.75
 #: Rows that one task compares with queries at once.
 BLOCK_ROWS = 10_000
 
