@@ -78,12 +78,14 @@ def passes_filter(
     commodity: str = S.COMMODITY,
     rate_basis: str = S.RATE_BASIS,
 ) -> Column:
-    """Exact, case- and space-sensitive test; a null cell fails."""
-    return F.coalesce(
+    """Exact, case- and space-sensitive test; a null cell does not pass.
+
+    Plain comparisons, so that Parquet scans can apply them.
+    """
+    return (
         (F.col("service_mode") == service_mode)
         & (F.col("commodity") == commodity)
-        & (F.col("rate_basis") == rate_basis),
-        F.lit(False),
+        & (F.col("rate_basis") == rate_basis)
     )
 
 
@@ -120,5 +122,13 @@ def patched_rates(rate_lines: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def kept_rates(rate_lines: DataFrame, patches: DataFrame) -> DataFrame:
-    """Corrected rows that pass the filter, with origin and destination."""
-    return resolve_ports(filter_rates(patched_rates(rate_lines, patches)))
+    """Corrected rows that pass the filter, with origin and destination.
+
+    Corrections touch few rows. All others are filtered in the scan, before any
+    shuffle; a corrected row is filtered only after its cells are final, as a
+    correction can bring it into the filter or take it out.
+    """
+    corrected = patches.filter(F.col("column_name").isin(S.PATCHABLE_COLUMNS)).select(*ROW_KEY).distinct()
+    plain = distinct_rates(filter_rates(rate_lines).join(corrected, ROW_KEY, "left_anti"))
+    fixed = filter_rates(patched_rates(rate_lines.join(corrected, ROW_KEY, "left_semi"), patches))
+    return resolve_ports(plain.union(fixed))

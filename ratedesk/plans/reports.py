@@ -51,6 +51,12 @@ def report_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     return R.report_unpivot(report, R.report_charges(report))
 
 
+def report_unpivot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet, how many rows the strict report and its flattened form have."""
+    k = kept(spark, folder)
+    return R.unpivot_counts(k, T.port_lookup(spark, folder), R.priced_charges_of_rows(k))
+
+
 def lane_port_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every lane with its origin and destination port codes, fan-out included."""
     lanes = kept(spark, folder).select(*S.LANE).distinct()

@@ -3,14 +3,17 @@ loss or duplicates."""
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratedesk import schema as S
 from ratedesk.operators import report as R
 from ratedesk.plans.common import current, kept
+from ratedesk.sinks.commits import CommitLog
 from ratedesk.sinks.export import export_report
 from ratedesk.sinks.snapshots import write_sqlite_snapshots
 from ratedesk.sinks.workbooks import write_workbooks
@@ -77,29 +80,35 @@ def _read_exports(root):
     return out
 
 
-def test_export_resumes_without_rewriting(spark, tiny, scratch):
+def test_export_resumes_without_rewriting(spark, tiny, scratch, monkeypatch):
     report = R.rate_report(kept(spark, tiny), T.port_lookup(spark, tiny), current(spark, tiny), keep_order=True)
-    full = export_report(report, f"{scratch}/full", groups=3)
+    full = export_report(report, f"{scratch}/full", groups=3, rows_per_task=40)
     partial_root = f"{scratch}/resumed"
-    first = export_report(report, partial_root, groups=3, max_groups=1)
+    commit = CommitLog.commit
+
+    def stop_before_second_group(log, unit, payload):
+        if unit == "group-00001":
+            raise InterruptedError
+        commit(log, unit, payload)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(CommitLog, "commit", stop_before_second_group)
+        export_report(report, partial_root, groups=3, rows_per_task=40)
     first_markers = sorted(os.listdir(f"{partial_root}/_commits"))
     first_files = {p: os.path.getmtime(p) for ps in _read_exports(partial_root).values() for p in ps}
-    resumed = export_report(report, partial_root, groups=3)
-    assert first.count() < resumed.count()
+    resumed = export_report(report, partial_root, groups=3, rows_per_task=40)
     assert diff(spark_rows(resumed), spark_rows(full)) is None
     assert set(first_markers) <= set(os.listdir(f"{partial_root}/_commits"))
     for p, t in first_files.items():
         assert os.path.getmtime(p) == t
     counts = {str(r["workbook_id"]): r["rows"] for r in resumed.collect()}
     assert all(r["columns"] == 67 for r in resumed.collect())
-    for wid, paths in _read_exports(partial_root).items():
-        lines = 0
-        for p in sorted(paths):
-            with open(p, encoding="utf-8") as f:
-                header = f.readline()
-                assert header.startswith("Rate - Valid from,Rate - Valid to,")
-                lines += sum(1 for _ in f)
-        assert lines >= counts[wid]
+    tables = _read_exports(f"{scratch}/full")
+    assert set(tables) == set(counts) and max(map(len, tables.values())) > 1
+    for wid, paths in tables.items():
+        lines = [row for p in sorted(paths) for row in csv.reader(open(p, encoding="utf-8", newline=""))]
+        assert lines[0] == S.REPORT_COLUMNS and lines.count(S.REPORT_COLUMNS) == 1
+        assert len(lines) - 1 == counts[wid]
 
 
 def test_stream_restart_replays_nothing(spark, tiny, scratch):
