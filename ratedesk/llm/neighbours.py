@@ -23,7 +23,7 @@ SAMPLE_ROWS, GRAPH_LINKS, HIDDEN = 6000, 10, 128
 #: Rows aimed at in a part, bounds on the number of parts, and the share of parts that a query visits.
 #: Vectors without clear clusters need a large share for a recall of 0.9; clustered ones do with far less.
 PART_ROWS, FEWEST_PARTS, MOST_PARTS, VISITED = 1500, 8, 256, 0.75
-#: Rows that one task compares with queries at once.
+#: Most rows, and about as many queries, that one task compares at once.
 BLOCK_ROWS = 10_000
 
 
@@ -151,6 +151,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     rows = staged(rows.withColumn("copy", place).filter(F.col("copy") <= k + 1).drop("copy"), "vectors")
     queries = usable_vectors(vectors, id_col, vector_col).filter(is_query).withColumn("key", F.xxhash64("vector"))
     queries = staged(queries, "queries")
+    asks = 1 + queries.count() // BLOCK_ROWS
     schema = f"query_id bigint, rank int, {id_col} bigint, score double"
     distinct = rows.groupBy("key", "vector").agg(F.min("id").alias("id"))
     total = distinct.count()
@@ -175,8 +176,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     index = staged(rows.mapInPandas(placed(1), f"id bigint, vector array<double>, key bigint, part array<int>").withColumn("part", F.col("part")[0]), "index")
     sizes = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     index = index.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    index = index.withColumn("ask", F.explode(F.sequence(F.lit(0), F.lit(asks - 1))))
     asked = queries.select("key", "vector").distinct().mapInPandas(placed(visited), f"{kind}, part array<int>")
     asked = asked.withColumn("part", F.explode("part")).join(F.broadcast(sizes), "part").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    asked = asked.withColumn("ask", F.pmod("key", F.lit(asks)).cast("int"))
 
     def compared(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(found):
@@ -186,7 +189,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
         n = places.shape[1]
         return pd.DataFrame({"key": asked["key"].repeat(n).to_numpy(), "vector": asked["vector"].repeat(n).to_numpy(), "id": found["id"].to_numpy()[places.ravel()], "score": scores.ravel()})
 
-    pairs = asked.select("part", "block", "key", "vector").groupBy("part", "block").cogroup(index.select("part", "block", "id", "vector").groupBy("part", "block"))
+    task = ["part", "block", "ask"]
+    pairs = asked.select(*task, "key", "vector").groupBy(*task).cogroup(index.select(*task, "id", "vector").groupBy(*task))
     near = pairs.applyInPandas(compared, f"{kind}, id bigint, score double")
     best = F.row_number().over(Window.partitionBy("key", "vector").orderBy("score", "id"))
     near = near.withColumn("place", best).filter(F.col("place") <= k + 1)

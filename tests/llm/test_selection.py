@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratedesk.llm import neighbours
 from ratedesk.llm.mixing import mix_sources, mixed_documents
 from ratedesk.llm.neighbours import balanced_parts, nearest_neighbours
 from ratedesk.llm.ordering import running_totals
@@ -99,6 +100,15 @@ def test_few_vectors_give_all_candidates(spark):
     assert nearest_neighbours(df.filter("false"), F.lit(True)).count() == 0
 
 
+def test_blocks_of_rows_and_queries_change_nothing(spark, monkeypatch):
+    rows = [(i, [1.0 + i * 37 % 101, 1.0 + i * 53 % 97]) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    search = lambda: sorted(tuple(r) for r in nearest_neighbours(df, F.col("id") % 5 == 0, k=3).collect())
+    whole = search()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 25)
+    assert len(whole) == 240 and search() == whole
+
+
 def test_parts_are_balanced():
     links = np.random.default_rng(1).integers(0, 1000, (1000, 5))
     assert np.bincount(balanced_parts(links, 8)).max() <= 125 * 1.05 + 1
