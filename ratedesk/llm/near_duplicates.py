@@ -4,9 +4,11 @@ Each document becomes a sequence of five-word shingles, repeats labelled with
 their occurrence number. For each of several hash orders the document keeps its
 few smallest shingles in text order; two documents agree on such a tuple only if
 they share those shingles in the same order, so the chance follows their edit
-similarity. Documents that agree on a tuple are compared with the smallest
-document of that bucket, never with every other member, by aligning the two
-shingle sequences inside the band of shifts that the threshold allows.
+similarity. Documents that agree on a tuple form a bucket and are first compared with its
+hub, the member that shares most buckets with others, by aligning the two
+shingle sequences inside the band of shifts that the threshold allows. This
+joins most groups of copies. Members of a bucket that are still in different
+classes are then all compared with each other, in blocks.
 
 Similarity is ``L / (a + b - L)``: ``a`` and ``b`` count the shingles of the two
 documents and ``L`` those in their longest common subsequence. For copies edited
@@ -33,6 +35,8 @@ SIMILARITY = 0.8
 #: Two documents at similarity 0.8 agree on a tuple of 4 shingles with a chance of about 0.8**4,
 #: so 20 tuples miss such a pair about once in 40,000 pairs.
 TUPLES, TUPLE_SHINGLES = 20, 4
+#: Shingles in a block of documents that one task compares with another block, and columns counted at once.
+BLOCK_SHINGLES, COLUMNS = 100_000, 4096
 
 
 def labelled_shingles(text: str | None, k: int = SHINGLE_WORDS) -> np.ndarray:
@@ -88,43 +92,108 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["id"], **dict(zip(("copy", "size", "keys"), zip(*rows), strict=True))} if rows else {"id": [], "copy": [], "size": [], "keys": []})
 
 
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"id": batch["id"], "shingles": [labelled_shingles(text).tobytes() for text in batch["text"]]})
+
+
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hub, shingles = None, None
     for batch in batches:
-        same = []
-        for h, hub_text, text in zip(batch["hub"], batch["hub_text"], batch["text"], strict=True):
-            if shingles is None or h != hub:
-                hub, shingles = h, labelled_shingles(hub_text)
-            same.append(aligned_similarity(shingles, labelled_shingles(text)) > 0)
+        both = zip(batch["hub_shingles"], batch["shingles"], strict=True)
+        same = [aligned_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) > 0 for a, b in both]
         yield batch.loc[same, ["id", "hub"]]
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """``(id, hub)``: each document with the smallest document of each of its buckets.
+def common_counts(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many labelled shingles each text of ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    _, column, n = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    number = np.cumsum(n > 1) - 1
+    shared = n[column] > 1
+    owner, column = owner[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    width = min(COLUMNS, int(number[-1]) + 1)
+    for start in range(0, int(number[-1]) + 1, COLUMNS):
+        some = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(texts), width), np.float32)
+        has[owner[some], column[some] - start] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of one block, or of two blocks, that hold a similar pair."""
+    texts = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+    sizes, ids = np.array([len(t) for t in texts]), block["id"].to_numpy()
+    classes = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
+    of_first = (block["block"] == block["block"].min()).to_numpy()
+    left = np.flatnonzero(of_first)
+    right = left if of_first.all() else np.flatnonzero(~of_first)
+    common = common_counts(texts, left, right)
+    # The common subsequence is no longer than the common set, so no similar pair is passed over.
+    similar = common / (sizes[left][:, None] + sizes[right] - common) >= SIMILARITY - 1e-6
+    links = []
+    for a, b in zip(*np.nonzero(similar & (classes[left][:, None] != classes[right])), strict=True):
+        a, b = left[a], right[b]
+        if classes[a] != classes[b] and aligned_similarity(texts[a], texts[b]) > 0:
+            links.append((ids[a], ids[b]))
+            classes[classes == classes[b]] = classes[a]
+    return pd.DataFrame(links, columns=["id", "hub"])
+
+
+def _buckets(distinct: DataFrame) -> DataFrame:
+    """``(key, id, size, n, shared)`` for each tuple that several documents have.
 
-    A bucket is one tuple, and also one pair of successive tuples: documents
-    that merely share a common passage crowd into the first kind, and part
-    again in the second.
+    ``n`` counts the documents of the bucket, and ``shared`` those of all
+    buckets of the document.
     """
-    following = F.concat(F.slice("keys", 2, TUPLES), F.slice("keys", 1, 1))
-    keys = F.explode(F.concat("keys", F.zip_with("keys", following, lambda a, b: F.xxhash64(a, b)))).alias("key")
-    members = distinct.select("id", "size", keys)
-    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.min_by("size", "id").alias("hub_size"), F.count("*").alias("n"))
-    sizes = F.least("size", "hub_size") / F.greatest("size", "hub_size")
-    return (
-        members.join(hubs.filter("n > 1").drop("n"), "key")
-        .filter((F.col("id") != F.col("hub")) & (sizes >= SIMILARITY))
-        .select("id", "hub")
-        .distinct()
-    )
+    members = distinct.select("id", "size", F.explode("keys").alias("key"))
+    several = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = staged(members.join(several, "key"), "buckets")
+    return buckets.join(buckets.groupBy("id").agg(F.sum("n").alias("shared")), "id")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    hubs = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
-    both = pairs.join(texts, "id").join(hubs, "hub").select("id", "hub", "text", "hub_text")
+    hubs = texts.toDF("hub", "hub_shingles")
+    both = pairs.join(texts, "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
     return both.mapInPandas(_aligned, pairs.select("id", "hub").schema)
 
 
+def _remaining(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, hub)``: similar pairs that join different classes of one bucket.
+
+    The members of the largest class of a bucket need no comparison with each
+    other. They and the others are dealt out to blocks, and every block of
+    others meets every block. Buckets with the same members count once.
+    """
+    members = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mark = F.xxhash64("id")
+    classes = members.groupBy("key", "root").agg(F.sum("size").alias("size"), F.bit_xor(mark).alias("x"), F.sum(mark % (1 << 31)).alias("s"))
+    several = classes.groupBy("key").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.max("size").alias("main_size"),
+        F.sum("size").alias("all_size"),
+        F.count("*").alias("n"),
+        F.bit_xor("x").alias("x"),
+        F.sum("s").alias("s"),
+    )
+    several = several.filter("n > 1").dropDuplicates(["all_size", "n", "x", "s"])
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    one = F.col("all_size") <= BLOCK_SHINGLES
+    mains = F.when(one, 0).otherwise(blocks(F.col("main_size")))
+    others = F.when(one, 1).otherwise(blocks(F.col("all_size") - F.col("main_size")))
+    several = staged(several.select("key", "main", mains.alias("mains"), others.alias("others")), "open-buckets")
+    in_main = (F.col("root") == F.col("main")) & (F.col("mains") > 0)
+    block = F.when(in_main, F.col("others") + F.expr("pmod(xxhash64(id), greatest(mains, 1))")).otherwise(F.expr("pmod(xxhash64(id), others)"))
+    dealt = members.join(several, "key").withColumn("block", block.cast("int"))
+    met = F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))).alias("met")
+    dealt = dealt.select("key", "id", "root", "block", met)
+    dealt = dealt.select("key", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "id", "root", "block")
+    return dealt.join(texts, "id").groupBy("key", "low", "high").applyInPandas(_block_links, roots.toDF("id", "hub").schema)
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``copy_id`` and ``class_id``.
 
@@ -142,13 +211,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     known = sketches.filter("id is not null and copy is not null")
     copies = known.groupBy("copy").agg(F.min("id").alias("copy_id"), F.count("*").alias("n"))
     firsts = known.join(copies.select(F.col("copy_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    pairs = staged(_candidates(firsts), "candidates")
-    wanted = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-    texts = staged(docs.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts")
+    buckets = staged(_buckets(firsts), "shared-buckets")
+    texts = docs.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    texts = staged(texts.mapInPandas(_shingled, f"id {kind}, shingles binary"), "candidate-texts")
+    hubs = buckets.groupBy("key").agg(F.max(F.struct("shared", "id", "size")).alias("hub"))
+    members = staged(buckets.join(hubs, "key").filter("id != hub.id"), "bucket-members")
+    sizes = F.least("size", "hub.size") / F.greatest("size", "hub.size")
+    pairs = members.filter(sizes >= SIMILARITY).select("id", F.col("hub.id").alias("hub"), F.col("hub.shared").alias("shared")).distinct()
 
     # One comparison per document joins most classes. Pairs whose ends then lead to the same
     # document, in two steps at most, are in one class already and need no comparison.
-    first = pairs.groupBy("id").agg(F.min("hub").alias("hub"))
+    first = pairs.groupBy("id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
     links = staged(_verified(first, texts), "links")
     above = links.toDF("hub", "top")
     roots = links.join(above, "hub", "left").select("id", F.coalesce("top", "hub").alias("root"))
@@ -157,6 +230,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         apart = apart.join(roots.toDF(end, f"{end}_root"), end, "left")
     apart = apart.filter(F.coalesce("id_root", "id") != F.coalesce("hub_root", "hub")).select("id", "hub")
     roots = component_roots(links.union(_verified(apart, texts)), "id", "hub")
+    more = _remaining(members.filter("n > 2").select("key", "id", "size"), roots, texts)
+    roots = component_roots(roots.toDF("id", "hub").union(more), "id", "hub")
 
     repeated = copies.filter("n > 1").select("copy", "copy_id")
     return (

@@ -59,6 +59,35 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert got == expected
 
 
+def reworded(text: str, seed: int, words: int) -> str:
+    """The text with some words, drawn at random, replaced by new ones."""
+    parts, pick = text.split(), random.Random(seed)
+    for at in pick.sample(range(len(parts)), words):
+        parts[at] = f"new{seed}x{at}"
+    return " ".join(parts)
+
+
+@pytest.mark.parametrize("block", [100_000, 2_000])
+def test_copies_edited_apart_follow_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr("ratedesk.llm.near_duplicates.BLOCK_SHINGLES", block)
+    original = prose(1, 300)
+    texts = {i: original if i == 30 else reworded(original, i, 5) for i in range(60)}
+    # Two groups whose originals share most of their text: only one of them can hold the hub of a common bucket.
+    base = prose(2, 300)
+    for start in (100, 200):
+        other = reworded(base, start, 12)
+        texts |= {start + i: other if i == 15 else " ".join(reworded(other, start + i, 5).split()) for i in range(30)}
+    words = {i: labelled_shingles(t) for i, t in texts.items()}
+    expected = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if expected[a] != expected[b] and aligned_similarity(words[a], words[b]):
+            low, high = sorted((expected[a], expected[b]))
+            expected = {i: low if c == high else c for i, c in expected.items()}
+    assert set(expected.values()) == {0, 100, 200}
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(table(spark, texts)).collect()}
+    assert got == expected
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose(1, 100)
     docs = table(spark, [(5, text), (3, edited(text, 80)), (9, prose(2, 50)), (9, prose(2, 50)), (None, text), (None, None), (7, None)])
