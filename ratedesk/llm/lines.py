@@ -1,8 +1,8 @@
-"""Removal of multi-line chunks that repeat anywhere in a corpus.
+"""Removal of runs of lines that repeat anywhere in a corpus.
 
-A document's lines are cut into chunks where a rolling hash over the last lines
-hits a fixed pattern. The cut depends on nearby lines only, so lines inserted
-earlier in one document do not shift the chunks of the text they share.
+A run of two or more lines stands elsewhere exactly if each pair of successive
+lines in it does, so pairs are what is compared: every pair that occurred before
+takes both its lines away, and overlapping pairs add up to the whole run.
 Everything runs as built-in column functions.
 """
 
@@ -11,57 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratedesk.session import staged
 
-#: Lines in the rolling window, and the mean number of lines from one boundary to the next.
-WINDOW_LINES, MEAN_LINES = 2, 3
-
-
-def line_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, lines, chunks)``: each text's lines, and its chunks as first line and line count."""
-    lines = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines"))
-    hashed = lines.select("id", "lines", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
-    window = lambda i: F.xxhash64(*[F.get("hashes", i - back) for back in reversed(range(WINDOW_LINES))])
-    last = F.size("lines") - 1
-    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (F.pmod(window(i), F.lit(MEAN_LINES)) == 0) | (i == last))
-    cut = hashed.select("id", "lines", ends.alias("ends"))
-    first = lambda k: F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
-    chunks = F.transform("ends", lambda end, k: F.struct(first(k).alias("first"), (end - first(k) + 1).alias("n")))
-    return cut.select("id", "lines", chunks.alias("chunks"))
-
-
-def _text(chunk) -> F.Column:
-    return F.array_join(F.slice("lines", chunk["first"] + 1, chunk["n"]), "\n")
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``(id, at, pair)``: the SHA-256 digest of each two successive ``lines`` that are not both blank."""
+    following = F.size("lines") - 1
+    digest = lambda a, b: F.when(F.trim(F.concat(a, b)) != "", F.unhex(F.sha2(F.concat_ws("\n", a, b), 256)))
+    pairs = F.zip_with(F.slice("lines", 1, following), F.slice("lines", 2, following), digest)
+    return docs.select("id", F.posexplode(pairs).alias("at", "pair")).filter("pair is not null")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``text``, ``removed_chunks`` and ``removed_lines``.
 
-    Of every chunk of two or more lines that occurs more than once in the whole
-    corpus, byte for byte, only the first occurrence stays (smallest id, then
-    position). Blank chunks stay. A null text gives an empty one. Rows that
-    repeat an id count as separate documents with equal chunks: each keeps the
-    first occurrence. Rows without an id come first in that order.
+    Of every two successive lines that occur more than once in the whole corpus,
+    byte for byte, only the first occurrence stays (smallest id, then position),
+    so repeated runs of two or more lines go whole. ``removed_chunks`` counts
+    these runs. The first occurrence of a line always stays, as do blank runs
+    and single lines that repeat between others. A null text gives an empty one.
+    Rows that repeat an id count as separate documents with equal lines: each
+    keeps the first occurrence. Rows without an id come first in that order.
     """
-    cut = line_chunks(docs, id_col, text_col)
-    texts = F.transform("chunks", lambda c: F.when(c["n"] > 1, _text(c)))
-    hashes = cut.select("id", F.posexplode(F.transform(texts, lambda t: F.when(F.trim(t) != "", F.xxhash64(t)))).alias("at", "hash"))
-    repeated = hashes.filter("hash is not null").groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    # Equal hashes only nominate chunks; grouping their texts compares the bytes.
-    found = cut.select("id", F.posexplode(texts).alias("at", "chunk")).filter("trim(chunk) != ''")
-    found = found.withColumn("hash", F.xxhash64("chunk")).join(repeated, "hash", "left_semi")
-    found = staged(found.select("id", "at", "chunk"), "repeated-chunks")
+    cut = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(text_col, F.lit("")), "\n").alias("lines"))
+    pairs = line_pairs(cut)
     place = F.struct("id", "at")
-    firsts = found.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    later = found.join(firsts.select("chunk", "kept"), "chunk").filter(place != F.col("kept"))
-    removed = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("gone"))
+    firsts = pairs.groupBy("pair").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # In a run of equal lines, the second pair shares a line with the first and is no copy of it.
+    overlaps = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("at") == F.col("kept.at") + 1)
+    later = pairs.join(firsts, "pair").filter((place != F.col("kept")) & ~overlaps)
+    removed = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("starts"))
     joined = cut.join(removed, F.col("id").eqNullSafe(F.col("_id")), "left")
-    gone = F.coalesce("gone", F.expr("array()"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), gone)
-    pick = lambda places: F.transform(places, lambda k: F.get("chunks", k))
-    return joined.select(
+    after = lambda places: F.transform(places, lambda i: i + 1)
+    starts = F.coalesce("starts", F.expr("cast(array() as array<int>)"))
+    gone = joined.select("id", "lines", F.array_union(starts, after(starts)).alias("gone"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    return gone.select(
         F.col("id").alias(id_col),
-        F.array_join(F.transform(pick(stay), _text), "\n").alias("text"),
-        F.size(gone).cast("long").alias("removed_chunks"),
-        F.aggregate(pick(gone), F.lit(0).cast("long"), lambda s, c: s + c["n"]).alias("removed_lines"),
+        F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n").alias("text"),
+        F.size(F.array_except("gone", after("gone"))).cast("long").alias("removed_chunks"),
+        F.size("gone").cast("long").alias("removed_lines"),
     )

@@ -113,6 +113,21 @@ def test_repeated_line_chunks_go_and_nothing_else(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_short_repeated_runs_go_whole(spark):
+    line = lambda i: " ".join(prose(i, 6).split())
+    runs = [[line(100 * n + i) for i in range(n)] for n in range(1, 9)]
+    first = {n: "\n".join([line(2000 + n), *run, line(3000 + n)]) for n, run in enumerate(runs, 1)}
+    later = {10 + n: "\n".join([line(4000 + n), *run, line(5000 + n)]) for n, run in enumerate(runs, 1)}
+    texts = first | later | {30: first[5], 31: "a\na\na", 32: "b\nb\nb\nb\nb"}
+    got = {r["doc_id"]: r for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert {n: got[n]["text"] for n in first} == first
+    assert got[11]["text"] == later[11]  # one line between others is no run
+    for n in range(2, 9):
+        assert got[10 + n]["text"] == f"{line(4000 + n)}\n{line(5000 + n)}"
+        assert (got[10 + n]["removed_chunks"], got[10 + n]["removed_lines"]) == (1, n)
+    assert [got[i]["text"] for i in (30, 31, 32)] == ["", "a\na\na", "b\nb"]
+
+
 def test_copied_passages_go_and_clean_texts_stay(spark):
     passage = " ".join(prose(77, 70).split())
     texts = {i: f"{prose(i, 40 + 7 * i)} {passage if i % 3 == 0 else ''} {prose(500 + i, 60)}" for i in range(1, 16)}
