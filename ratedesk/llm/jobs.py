@@ -1,7 +1,7 @@
 """The corpus operators bound to the tables of one folder.
 
 Each job takes ``(spark, folder)`` and covers the whole tables ``documents``,
-``embeddings``, ``benchmark`` and ``labels``.
+``embeddings``, ``pages``, ``benchmark`` and ``labels``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratedesk.llm import contamination, language_model, lines, mixing, near_duplicates, neighbours, passages, personal_data, sharding, toxicity
+from ratedesk.llm import (
+    contamination,
+    divergence,
+    language_model,
+    lines,
+    mixing,
+    near_duplicates,
+    neighbours,
+    passages,
+    personal_data,
+    sharding,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +87,13 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     shards = sharding.assign_shards(_table(spark, folder, "documents"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source differs from others of its language in its choice of words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"))
