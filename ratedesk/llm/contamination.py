@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratedesk.llm.hashing import normal, shingle_hashes, word_hashes
+from ratedesk.llm.rows import text_mark, without_rows
 from ratedesk.session import ship_package, staged
 
 SHINGLE_WORDS = 5
@@ -66,22 +67,16 @@ class ItemIndex:
         return [x for x in shared if x[1] >= CONTAINMENT * x[2] - 1e-9]
 
 
-def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row per document and item it contains: both ids, ``containment``, ``shared`` and ``shingles``.
-
-    An item of fewer than five words, or without text, is never found: it would
-    match everywhere. Repeated item rows count once; rows that repeat a document
-    repeat its results. Documents may lack an id or text.
-    """
+def _found(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame:
+    """``id``, ``mark``, ``item``, ``containment``, ``shared`` and ``shingles`` of each document and item it contains."""
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("_text"))
+    docs = docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("mark"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
-    fields = [docs.schema[id_col], items.schema["item"]]
-    schema = ", ".join(f"`{n}` {f.dataType.simpleString()}" for n, f in zip((id_col, item_col), fields, strict=True))
-    schema += ", containment double, shared bigint, shingles bigint"
+    kinds = [table.schema[name].dataType.simpleString() for table, name in ((docs, "id"), (items, "item"))]
+    schema = "id {}, mark bigint, item {}, containment double, shared bigint, shingles bigint".format(*kinds)
     results = None
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
@@ -90,8 +85,9 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
         def search(batches: Iterator[pd.DataFrame], ids=ids, sent=sent) -> Iterator[pd.DataFrame]:
             index = ItemIndex(sent.value)
             for batch in batches:
-                rows = [(doc, ids[i], n / of, n, of) for doc, text in zip(batch[id_col], batch["_text"], strict=True) for i, n, of in index.found(text)]
-                yield pd.DataFrame(rows, columns=[id_col, item_col, "containment", "shared", "shingles"])
+                texts = zip(batch["id"], batch["mark"], batch["text"], strict=True)
+                rows = [(doc, mark, ids[i], n / of, n, of) for doc, mark, text in texts for i, n, of in index.found(text)]
+                yield pd.DataFrame(rows, columns=["id", "mark", "item", "containment", "shared", "shingles"])
 
         found = docs.mapInPandas(search, schema)
         found = found if blocks == 1 else staged(found, "contaminated")
@@ -99,7 +95,18 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     return results
 
 
+def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """One row per document and item it contains: both ids, ``containment``, ``shared`` and ``shingles``.
+
+    An item of fewer than five words, or without text, is never found: it would
+    match everywhere. Repeated item rows count once; rows that repeat a document
+    repeat its results. Documents may lack an id or text.
+    """
+    found = _found(docs, items, id_col, text_col, item_col, item_text_col)
+    return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "containment", "shared", "shingles")
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that contain no test item, columns as they are; rows without an id stay."""
-    found = staged(contaminated(docs, items, id_col, text_col).select(id_col).distinct(), "contaminated")
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    """The documents that contain no test item, columns as they are; each row is judged by its own text."""
+    found = staged(_found(docs, items, id_col, text_col, "item_id", "text").select("id", "mark").distinct(), "contaminated")
+    return without_rows(docs, found, id_col, text_col)

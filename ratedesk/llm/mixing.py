@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratedesk.llm.ordering import running_totals
+from ratedesk.llm.rows import joined_rows, text_mark
 from ratedesk.session import staged
 
 #: Words of the mix over words of the corpus; most repeats of one source; source weights by rank, cycled.
@@ -47,41 +48,43 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return ranked.select("source", "source_size", F.least("most", F.col("weight") * share).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: DataFrame | None = None) -> DataFrame:
-    """One row per document: id, ``size``, ``source``, ``source_size``, ``target``, ``repeats``, ``taken``.
-
-    ``repeats`` is how often the mix holds the document, ``taken`` the words that
-    makes. The document that crosses a target is taken if most of it fits.
-    ``quality`` may give a positive ``weight`` per id; others weigh 1. Documents
-    without words take part with size 0. Rows without an id, or repeating one,
-    are documents like any other.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+def _mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, quality: DataFrame | None) -> DataFrame:
+    """What ``mix_sources`` returns, with ``id`` and ``mark`` of each row."""
+    rows = docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("mark"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     if quality is None:
         rows = rows.withColumn("weight", F.lit(1.0))
     else:
         weights = quality.groupBy(F.col(quality.columns[0]).alias("id")).agg(F.max("weight").alias("weight"))
         rows = rows.join(weights, "id", "left").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     uniform = (F.pmod(F.xxhash64(F.lit("mix"), "id"), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
-    sizes = staged(rows.select("id", "source", "size", (-F.log(uniform) / F.col("weight")).alias("key")), "sizes")
+    sizes = staged(rows.select("id", "mark", "source", "size", (-F.log(uniform) / F.col("weight")).alias("key")), "sizes")
     targets = staged(source_targets(sizes), "targets")
-    placed = running_totals(sizes, [F.col("key"), F.col("id")], "size", ["source"])
+    placed = running_totals(sizes, [F.col("key"), F.col("id"), F.col("mark")], "size", ["source"])
     mixed = placed.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     rest = F.col("target") - epochs * F.col("source_size")
     repeats = (epochs + F.when((F.col("before_total") + F.col("size") / 2 <= rest) & (rest > 0), 1).otherwise(0)).cast("int")
-    return mixed.select(
-        F.col("id").alias(id_col), "size", "source", "source_size", "target", repeats.alias("repeats"), (repeats * F.col("size")).alias("taken")
-    )
+    return mixed.select("id", "mark", "size", "source", "source_size", "target", repeats.alias("repeats"), (repeats * F.col("size")).alias("taken"))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: DataFrame | None = None) -> DataFrame:
+    """One row per document: id, ``size``, ``source``, ``source_size``, ``target``, ``repeats``, ``taken``.
+
+    ``repeats`` is how often the mix holds the document, ``taken`` the words that
+    makes. The document that crosses a target is taken if most of it fits.
+    ``quality`` may give a positive ``weight`` per id; others weigh 1. Documents
+    without words take part with size 0. Rows without an id, or repeating one,
+    are documents like any other.
+    """
+    return _mix(docs, id_col, text_col, source_col, quality).drop("mark").withColumnRenamed("id", id_col)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", quality: DataFrame | None = None) -> DataFrame:
     """The mix itself: every document as many times as the mix holds it, columns as they are.
 
-    Rows that repeat an id are each taken as often as the luckiest of them.
+    Rows equal in id and text are each taken as often as the luckiest of them.
     """
-    mix = mix_sources(docs, id_col, text_col, source_col, quality)
-    repeats = mix.groupBy(F.col(id_col).alias("_id")).agg(F.max("repeats").alias("_repeats")).filter("_repeats > 0")
-    joined = docs.join(repeats, docs[id_col].eqNullSafe(F.col("_id")))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_repeats")))
-    return joined.select(*[docs[c] for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    mix = _mix(docs, id_col, text_col, source_col, quality)
+    repeats = mix.groupBy("id", "mark").agg(F.max("repeats").alias("repeats")).filter("repeats > 0")
+    joined = joined_rows(docs, repeats, "inner", id_col, text_col)
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratedesk.llm.hashing import mixed, occurrence_labelled, shingle_hashes, word_hashes
+from ratedesk.llm.rows import joined_rows, text_mark, without_rows
 from ratedesk.operators.components import component_roots
 from ratedesk.session import ship_package, staged
 
@@ -35,8 +36,8 @@ SIMILARITY = 0.8
 #: Two documents at similarity 0.8 agree on a tuple of 4 shingles with a chance of about 0.8**4,
 #: so 20 tuples miss such a pair about once in 40,000 pairs.
 TUPLES, TUPLE_SHINGLES = 20, 4
-#: Shingles in a block of documents that one task compares with another block, and columns counted at once.
-BLOCK_SHINGLES, COLUMNS = 100_000, 4096
+#: Shingles and documents in a block that one task compares with another block, and columns counted at once.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS, COLUMNS = 100_000, 2000, 4096
 
 
 def labelled_shingles(text: str | None, k: int = SHINGLE_WORDS) -> np.ndarray:
@@ -81,27 +82,38 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, at_least: float = SIMILARIT
     return similarity if similarity >= at_least else 0.0
 
 
+def text_digest(words: np.ndarray) -> bytes | None:
+    """What texts with the same words in the same order have in common."""
+    return blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             words = word_hashes(text)
             shingles = occurrence_labelled(shingle_hashes(words, SHINGLE_WORDS))
-            copy = blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None
-            rows.append((copy, len(shingles), order_sketch(shingles) if len(shingles) else []))
-        yield pd.DataFrame({"id": batch["id"], **dict(zip(("copy", "size", "keys"), zip(*rows), strict=True))} if rows else {"id": [], "copy": [], "size": [], "keys": []})
+            rows.append((text_digest(words), len(shingles), order_sketch(shingles) if len(shingles) else []))
+        found = dict(zip(("copy", "size", "keys"), zip(*rows, strict=True), strict=True)) if rows else {"copy": [], "size": [], "keys": []}
+        yield pd.DataFrame({"id": batch["id"], "mark": batch["mark"], **found})
 
 
-def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as 32-bit word hashes, half the size of the text."""
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "shingles": [labelled_shingles(text).tobytes() for text in batch["text"]]})
+        texts = [word_hashes(text) for text in batch["text"]]
+        yield pd.DataFrame({"copy": [text_digest(t) for t in texts], "words": [t.astype(np.uint32).tobytes() for t in texts]})
+
+
+def _shingled(words: bytes) -> np.ndarray:
+    return occurrence_labelled(shingle_hashes(np.frombuffer(words, np.uint32).astype(np.uint64), SHINGLE_WORDS))
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        both = zip(batch["hub_shingles"], batch["shingles"], strict=True)
-        same = [aligned_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) > 0 for a, b in both]
-        yield batch.loc[same, ["id", "hub"]]
+        both = zip(batch["hub_words"], batch["words"], strict=True)
+        same = [aligned_similarity(_shingled(a), _shingled(b)) > 0 for a, b in both]
+        yield batch.loc[same, ["copy", "hub"]]
 
 
 def common_counts(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -125,8 +137,8 @@ def common_counts(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray)
 
 def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     """Links between the classes of one block, or of two blocks, that hold a similar pair."""
-    texts = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
-    sizes, ids = np.array([len(t) for t in texts]), block["id"].to_numpy()
+    texts = [_shingled(words) for words in block["words"]]
+    sizes, copies = np.array([len(t) for t in texts]), block["copy"].to_numpy()
     classes = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
     of_first = (block["block"] == block["block"].min()).to_numpy()
     left = np.flatnonzero(of_first)
@@ -138,38 +150,37 @@ def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     for a, b in zip(*np.nonzero(similar & (classes[left][:, None] != classes[right])), strict=True):
         a, b = left[a], right[b]
         if classes[a] != classes[b] and aligned_similarity(texts[a], texts[b]) > 0:
-            links.append((ids[a], ids[b]))
+            links.append((copies[a], copies[b]))
             classes[classes == classes[b]] = classes[a]
-    return pd.DataFrame(links, columns=["id", "hub"])
+    return pd.DataFrame(links, columns=["copy", "hub"])
 
 
-def _buckets(distinct: DataFrame) -> DataFrame:
-    """``(key, id, size, n, shared)`` for each tuple that several documents have.
+def _buckets(texts: DataFrame) -> DataFrame:
+    """``(key, copy, size, shared)`` for each tuple that several texts have.
 
-    ``n`` counts the documents of the bucket, and ``shared`` those of all
-    buckets of the document.
+    ``shared`` counts the members of all buckets of the text.
     """
-    members = distinct.select("id", "size", F.explode("keys").alias("key"))
+    members = texts.select("copy", "size", F.explode("keys").alias("key"))
     several = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = staged(members.join(several, "key"), "buckets")
-    return buckets.join(buckets.groupBy("id").agg(F.sum("n").alias("shared")), "id")
+    return buckets.drop("n").join(buckets.groupBy("copy").agg(F.sum("n").alias("shared")), "copy")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    hubs = texts.toDF("hub", "hub_shingles")
-    both = pairs.join(texts, "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
-    return both.mapInPandas(_aligned, pairs.select("id", "hub").schema)
+    both = pairs.join(texts, "copy").join(texts.toDF("hub", "hub_words"), "hub").select("copy", "hub", "words", "hub_words")
+    return both.mapInPandas(_aligned, "copy binary, hub binary")
 
 
 def _remaining(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(id, hub)``: similar pairs that join different classes of one bucket.
+    """``(copy, hub)``: similar pairs that join different classes of one bucket.
 
     The members of the largest class of a bucket need no comparison with each
     other. They and the others are dealt out to blocks, and every block of
     others meets every block. Buckets with the same members count once.
     """
-    members = members.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mark = F.xxhash64("id")
+    weight = F.greatest("size", F.lit(-(-BLOCK_SHINGLES // BLOCK_DOCUMENTS))).alias("size")
+    members = members.select("key", "copy", weight).join(roots.toDF("copy", "root"), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    mark = F.xxhash64("copy")
     classes = members.groupBy("key", "root").agg(F.sum("size").alias("size"), F.bit_xor(mark).alias("x"), F.sum(mark % (1 << 31)).alias("s"))
     several = classes.groupBy("key").agg(
         F.max_by("root", F.struct("size", "root")).alias("main"),
@@ -186,12 +197,42 @@ def _remaining(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFr
     others = F.when(one, 1).otherwise(blocks(F.col("all_size") - F.col("main_size")))
     several = staged(several.select("key", "main", mains.alias("mains"), others.alias("others")), "open-buckets")
     in_main = (F.col("root") == F.col("main")) & (F.col("mains") > 0)
-    block = F.when(in_main, F.col("others") + F.expr("pmod(xxhash64(id), greatest(mains, 1))")).otherwise(F.expr("pmod(xxhash64(id), others)"))
+    block = F.when(in_main, F.col("others") + F.expr("pmod(xxhash64(copy), greatest(mains, 1))")).otherwise(F.expr("pmod(xxhash64(copy), others)"))
     dealt = members.join(several, "key").withColumn("block", block.cast("int"))
     met = F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains")))).alias("met")
-    dealt = dealt.select("key", "id", "root", "block", met)
-    dealt = dealt.select("key", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "id", "root", "block")
-    return dealt.join(texts, "id").groupBy("key", "low", "high").applyInPandas(_block_links, roots.toDF("id", "hub").schema)
+    dealt = dealt.select("key", "copy", "root", "block", met)
+    dealt = dealt.select("key", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "copy", "root", "block")
+    return dealt.join(texts, "copy").groupBy("key", "low", "high").applyInPandas(_block_links, "copy binary, hub binary")
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per document: ``id``, ``mark``, ``copy_id``, ``class_id``, and ``root``, null for a document like no other."""
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("mark"), F.col(text_col).alias("text"))
+    kind = docs.schema["id"].dataType.simpleString()
+    sketches = staged(docs.mapInPandas(_sketches, f"id {kind}, mark bigint, copy binary, size int, keys array<bigint>"), "sketches")
+
+    copies = sketches.filter("copy is not null").groupBy("copy").agg(
+        F.min("id").alias("copy_id"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("mark", "size", "keys")]
+    )
+    copies = staged(copies, "copies")
+    buckets = staged(_buckets(copies), "shared-buckets")
+    candidates = copies.join(buckets.select("copy").distinct(), "copy", "left_semi").select("mark")
+    texts = docs.select("mark", "text").join(candidates, "mark", "left_semi").mapInPandas(_worded, "copy binary, words binary")
+    texts = staged(texts.dropDuplicates(["copy"]), "candidate-texts")
+
+    # One comparison per text joins most classes; buckets that still hold several are compared whole.
+    hubs = buckets.groupBy("key").agg(F.max(F.struct("shared", "copy", "size")).alias("hub"))
+    sizes = F.least("size", "hub.size") / F.greatest("size", "hub.size")
+    pairs = buckets.join(hubs, "key").filter((F.col("copy") != F.col("hub.copy")) & (sizes >= SIMILARITY))
+    pairs = pairs.groupBy("copy").agg(F.max(F.struct("hub.shared", F.col("hub.copy").alias("copy"))).alias("hub"))
+    roots = component_roots(_verified(pairs.select("copy", F.col("hub.copy").alias("hub")), texts), "copy", "hub")
+    roots = component_roots(roots.toDF("copy", "hub").union(_remaining(buckets, roots, texts)), "copy", "hub")
+
+    known = copies.select("copy", "copy_id", "n").join(roots.toDF("copy", "root"), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    classes = known.groupBy("root").agg(F.min("copy_id").alias("class_id"), F.sum("n").alias("n")).filter("n > 1")
+    several = known.drop("n").join(classes, "root").select("copy", "copy_id", "class_id", "root")
+    return sketches.join(several, "copy", "left").select("id", "mark", F.coalesce("copy_id", "id").alias("copy_id"), F.coalesce("class_id", "id").alias("class_id"), "root")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,57 +242,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same order. ``class_id`` is the smallest id among documents linked by a
     chain of pairs of similarity 0.8 or more. A null or wordless text is in a
     class of its own, and a text under five words matches equal texts only. Rows
-    that repeat an id count as one document. A row without an id keeps null ids.
+    without an id, or repeating one, are documents like any other.
     """
-    ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    sketches = staged(docs.mapInPandas(_sketches, f"id {kind}, copy binary, size int, keys array<bigint>"), "sketches")
-
-    known = sketches.filter("id is not null and copy is not null")
-    copies = known.groupBy("copy").agg(F.min("id").alias("copy_id"), F.count("*").alias("n"))
-    firsts = known.join(copies.select(F.col("copy_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    buckets = staged(_buckets(firsts), "shared-buckets")
-    texts = docs.join(buckets.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
-    texts = staged(texts.mapInPandas(_shingled, f"id {kind}, shingles binary"), "candidate-texts")
-    hubs = buckets.groupBy("key").agg(F.max(F.struct("shared", "id", "size")).alias("hub"))
-    members = staged(buckets.join(hubs, "key").filter("id != hub.id"), "bucket-members")
-    sizes = F.least("size", "hub.size") / F.greatest("size", "hub.size")
-    pairs = members.filter(sizes >= SIMILARITY).select("id", F.col("hub.id").alias("hub"), F.col("hub.shared").alias("shared")).distinct()
-
-    # One comparison per document joins most classes. Pairs whose ends then lead to the same
-    # document, in two steps at most, are in one class already and need no comparison.
-    first = pairs.groupBy("id").agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
-    links = staged(_verified(first, texts), "links")
-    above = links.toDF("hub", "top")
-    roots = links.join(above, "hub", "left").select("id", F.coalesce("top", "hub").alias("root"))
-    apart = pairs.join(first, ["id", "hub"], "left_anti")
-    for end in ("id", "hub"):
-        apart = apart.join(roots.toDF(end, f"{end}_root"), end, "left")
-    apart = apart.filter(F.coalesce("id_root", "id") != F.coalesce("hub_root", "hub")).select("id", "hub")
-    roots = component_roots(links.union(_verified(apart, texts)), "id", "hub")
-    more = _remaining(members.filter("n > 2").select("key", "id", "size"), roots, texts)
-    roots = component_roots(roots.toDF("id", "hub").union(more), "id", "hub")
-
-    repeated = copies.filter("n > 1").select("copy", "copy_id")
-    return (
-        sketches.join(repeated, "copy", "left")
-        .withColumn("copy_id", F.coalesce("copy_id", "id"))
-        .join(roots.toDF("copy_id", "root"), "copy_id", "left")
-        .select(F.col("id").alias(id_col), "copy_id", F.coalesce("root", "copy_id").alias("class_id"))
-    )
+    return _classes(docs, id_col, text_col).select(F.col("id").alias(id_col), "copy_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each near-duplicate class, the one with the smallest id.
 
-    Columns stay as they are. Rows without an id are kept. Of rows that repeat
-    an id, one is kept.
+    Columns stay as they are. Rows without an id take part and go if the class
+    has a row with one. Of rows equal in id and text one is kept.
     """
-    columns = docs.columns
-    classes = near_duplicate_classes(docs, id_col, text_col)
-    members = classes.groupBy(id_col).agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
-    members = staged(members.filter(F.col(id_col).isNotNull()).filter(f"n > 1 or class_id != `{id_col}`"), "duplicates")
-    kept = docs.join(members.select(id_col), id_col, "left_anti").select(*columns)
-    repeats = members.filter(F.col("class_id") == F.col(id_col)).select(id_col)
-    return kept.union(docs.join(repeats, id_col, "left_semi").dropDuplicates([id_col]).select(*columns))
+    grouped = staged(_classes(docs, id_col, text_col).filter("root is not null").select("root", "id", "mark"), "duplicates")
+    first = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "mark")).alias("kept")
+    kept = grouped.groupBy("root").agg(first).select("kept.id", "kept.mark")
+    others = without_rows(docs, grouped, id_col, text_col)
+    firsts = joined_rows(docs, kept, "left_semi", id_col, text_col).dropDuplicates(["id", "mark"])
+    return others.union(firsts.select("row.*"))

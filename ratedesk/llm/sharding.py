@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ratedesk.llm.ordering import running_totals
+from ratedesk.llm.rows import joined_rows, text_mark
 from ratedesk.session import ship_package, staged
 
 SHARDS = 16
@@ -58,37 +59,42 @@ def _quantised(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(steps, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
-    """One row per document: id, ``size``, ``text_crc32``, ``curve``, ``shard`` and ``slot``.
-
-    ``size`` is the text's UTF-8 bytes plus one, so empty and null texts weigh
-    one. Shard sizes differ by no more than about one document. ``slot`` numbers
-    the rows of a shard from 0 along the curve. Null metadata sorts last. Rows
-    that repeat an id are documents like any other.
-    """
+def _assigned(docs: DataFrame, shards: int, id_col: str, text_col: str, source_col: str, lang_col: str) -> DataFrame:
+    """What ``assign_shards`` returns, with ``id`` and ``mark`` of each row."""
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("mark"), F.col(source_col).alias("source"), F.col(lang_col).alias("lang"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     rows = staged(rows.withColumn("scale", F.floor(F.log2("size") * 4).cast("int")), "metadata")
     for column in ("source", "lang", "scale"):
         rows = _quantised(rows, column)
-    placed = rows.select("id", "size", "text_crc32", _curve("_source", "_lang", "_scale").alias("curve"))
-    placed = staged(running_totals(placed, [F.col("curve"), F.col("id"), F.col("text_crc32")], "size"), "curve")
+    placed = rows.select("id", "mark", "size", "text_crc32", _curve("_source", "_lang", "_scale").alias("curve"))
+    placed = staged(running_totals(placed, [F.col("curve"), F.col("id"), F.col("mark")], "size"), "curve")
     total = placed.agg(F.sum("size")).first()[0] or 1
     middle = F.col("before_total") + F.col("size") / 2
     cut = placed.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
     firsts = cut.groupBy("shard").agg(F.min("before_rows").alias("first"))
-    return cut.join(firsts, "shard").select(F.col("id").alias(id_col), "size", "text_crc32", "curve", "shard", (F.col("before_rows") - F.col("first")).alias("slot"))
+    return cut.join(firsts, "shard").select("id", "mark", "size", "text_crc32", "curve", "shard", (F.col("before_rows") - F.col("first")).alias("slot"))
+
+
+def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
+    """One row per document: id, ``size``, ``text_crc32``, ``curve``, ``shard`` and ``slot``.
+
+    ``size`` is the text's UTF-8 bytes plus one, so empty and null texts weigh
+    one. Shard sizes differ by no more than about one document. ``slot`` numbers
+    the rows of a shard from 0 along the curve. Null metadata sorts last. Rows
+    that repeat an id are documents like any other.
+    """
+    return _assigned(docs, shards, id_col, text_col, source_col, lang_col).drop("mark").withColumnRenamed("id", id_col)
 
 
-def with_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", **columns: str) -> DataFrame:
+def with_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """The documents with their ``shard`` (replacing a column of that name), ready to write by it.
 
-    Rows that repeat an id go to one shard.
+    Rows equal in id and text go to one shard.
     """
-    chosen = assign_shards(docs, shards, id_col, **columns).groupBy(F.col(id_col).alias("_id")).agg(F.min("shard").alias("_shard"))
-    joined = docs.join(chosen, docs[id_col].eqNullSafe(F.col("_id")))
-    return joined.select(*[docs[c] for c in docs.columns if c.lower() != "shard"], F.col("_shard").alias("shard"))
+    chosen = _assigned(docs, shards, id_col, text_col, source_col, lang_col).groupBy("id", "mark").agg(F.min("shard").alias("shard"))
+    joined = joined_rows(docs, chosen, "inner", id_col, text_col)
+    return joined.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "shard"], "shard")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, source_col: str = "source", lang_col: str = "lang", **columns: str) -> None:

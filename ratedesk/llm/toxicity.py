@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratedesk.llm.hashing import mixed, prefix_hashes, word_hashes
+from ratedesk.llm.rows import text_mark, without_rows
 from ratedesk.session import ship_package, staged
 
 #: Most labelled documents used for each of the three parts; larger tables are sampled by a hash of the id.
@@ -128,15 +129,8 @@ def is_held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``held_out``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on).
-
-    ``labels`` holds ``id_col`` and ``toxic`` (0 or 1); null labels teach
-    nothing, and a repeated label counts as toxic if any of its rows is. Null
-    and empty texts are scored like a text without any sign of toxicity. If the
-    labels at hand are all alike, every score is their share of toxic ones, or 0
-    without any. Rows without an id, or repeating one, are scored like any other.
-    """
+def _scored(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``mark``, ``held_out``, ``score`` and ``predicted`` of each document."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.filter(F.col("toxic").isNotNull() & F.col(id_col).isNotNull() & ~is_held_out(id_col))
@@ -149,7 +143,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     lexicon = learned_lexicon(chosen.filter("part = 1"))
     examples = staged(_with_features(chosen.filter("part != 1").coalesce(4), lexicon).withColumn("features", array_to_vector("features")), "features").coalesce(4)
     fit, calibrate = examples.filter("part = 2"), examples.filter("part = 0")
-    scored = docs.select(F.col(id_col), is_held_out(id_col).alias("held_out"), F.col(text_col).alias("text"))
+    scored = docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("mark"), is_held_out(id_col).alias("held_out"), F.col(text_col).alias("text"))
     kinds = {part: (toxic or 0, n) for part, toxic, n in examples.groupBy("part").agg(F.sum("toxic"), F.count("*")).collect()}
     if any(kinds.get(part, (0, 0))[0] in (0, kinds.get(part, (0, 0))[1]) for part in (0, 2)):
         toxic, n = (sum(x[i] for x in kinds.values()) for i in (0, 1))
@@ -160,10 +154,22 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         curve = IsotonicRegression(labelCol="toxic", featuresCol="margin", predictionCol="calibrated").fit(trees.transform(calibrate).select("toxic", margin.alias("margin")))
         scored = trees.transform(_with_features(scored, lexicon).withColumn("features", array_to_vector("features"))).withColumn("margin", margin)
         scored = curve.transform(scored).withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "calibrated")))
-    return scored.select(id_col, "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("id", "mark", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, ``held_out``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on).
+
+    ``labels`` holds ``id_col`` and ``toxic`` (0 or 1); null labels teach
+    nothing, and a repeated label counts as toxic if any of its rows is. Null
+    and empty texts are scored like a text without any sign of toxicity. If the
+    labels at hand are all alike, every score is their share of toxic ones, or 0
+    without any. Rows without an id, or repeating one, are scored like any other.
+    """
+    return _scored(docs, labels, id_col, text_col).drop("mark").withColumnRenamed("id", id_col)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents not predicted toxic, columns as they are; rows without an id stay."""
-    toxic = staged(toxicity_scores(docs, labels, id_col, text_col).filter("predicted = 1").select(id_col).distinct(), "toxic")
-    return docs.join(toxic, id_col, "left_anti").select(*docs.columns)
+    """The documents not predicted toxic, columns as they are; each row is judged by its own text."""
+    toxic = staged(_scored(docs, labels, id_col, text_col).filter("predicted = 1").select("id", "mark").distinct(), "toxic")
+    return without_rows(docs, toxic, id_col, text_col)

@@ -93,7 +93,7 @@ def test_one_document_of_each_class_stays(spark):
     docs = table(spark, [(5, text), (3, edited(text, 80)), (9, prose(2, 50)), (9, prose(2, 50)), (None, text), (None, None), (7, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "7", "9", "None", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "7", "9", "None"]
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_near_duplicates(empty).count() == near_duplicate_classes(empty).count() == 0
 
