@@ -415,3 +415,58 @@ LEFT JOIN cur ON l.workbook_id = cur.workbook_id"""
 
 
 ORACLE_SQL["rate_report"] = _report_sql()
+
+_CONTRACT_RATES = f"""cr AS (SELECT workbook_id, row_idx, customer, carrier, origin, destination, charge, effective_date, expiry_date, {prices_sql('spec')}
+  FROM kept JOIN cur USING (workbook_id)
+  WHERE charge IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL AND customer IS NOT NULL AND carrier IS NOT NULL)"""
+
+# Every day of every row, the newest row of each day, then runs of days with one price.
+ORACLE_SQL["rate_calendar"] = f"""WITH {KEPT}, {CURRENT.replace("received_at FROM (", "received_at AS sent_at FROM (")}, {_CONTRACT_RATES},
+sent AS (SELECT workbook_id, row_idx, max(received_at) AS received_at FROM rate_lines GROUP BY ALL),
+days AS (SELECT cr.*, received_at, unnest(range(effective_date, expiry_date + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day
+  FROM cr JOIN sent USING (workbook_id, row_idx)),
+won AS (SELECT customer, carrier, origin, destination, charge, day, currency, "20DC", "40DC", "40HC" FROM days
+  QUALIFY row_number() OVER (PARTITION BY customer, carrier, origin, destination, charge, day
+    ORDER BY received_at DESC, workbook_id DESC, row_idx DESC) = 1),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY customer, carrier, origin, destination, charge, currency, "20DC", "40DC", "40HC"
+  ORDER BY day) AS INTEGER) AS run FROM won)
+SELECT customer, carrier, origin, destination, charge, min(day) AS valid_from, max(day) AS valid_to, currency, "20DC", "40DC", "40HC"
+FROM runs GROUP BY customer, carrier, origin, destination, charge, currency, "20DC", "40DC", "40HC", run"""
+
+ORACLE_SQL["sheet_revision_diff"] = f"""WITH {KEPT}, {CURRENT}, {_CONTRACT_RATES},
+e AS (SELECT DISTINCT workbook_id, origin, destination, charge, currency, "20DC", "40DC", "40HC" FROM cr),
+s AS (SELECT workbook_id, customer, carrier, lag(workbook_id) OVER (PARTITION BY customer, carrier ORDER BY first, workbook_id) AS prev
+  FROM (SELECT DISTINCT workbook_id, customer, carrier FROM cr)
+  JOIN (SELECT workbook_id, min(received_at) AS first FROM rate_lines GROUP BY ALL) USING (workbook_id)),
+one AS (SELECT s.workbook_id AS w, prev, e.* FROM s JOIN e ON e.workbook_id = s.workbook_id WHERE prev IS NOT NULL),
+two AS (SELECT s.workbook_id AS w, prev, e.* FROM s JOIN e ON e.workbook_id = prev),
+fresh AS (SELECT * EXCLUDE (workbook_id) FROM one EXCEPT SELECT * EXCLUDE (workbook_id) FROM two),
+gone AS (SELECT * EXCLUDE (workbook_id) FROM two EXCEPT SELECT * EXCLUDE (workbook_id) FROM one),
+c AS (SELECT *, CASE WHEN (w, origin, destination, charge) IN (SELECT (w, origin, destination, charge) FROM two) THEN 'new_price' ELSE 'added' END AS change FROM fresh
+  UNION ALL SELECT *, CASE WHEN (w, origin, destination, charge) IN (SELECT (w, origin, destination, charge) FROM one) THEN 'old_price' ELSE 'dropped' END FROM gone)
+SELECT w AS workbook_id, c.prev AS prev_workbook_id, customer, carrier, change, origin, destination, charge, currency, "20DC", "40DC", "40HC"
+FROM c JOIN s ON s.workbook_id = w"""
+
+_FLAGS = ", ".join(
+    f"coalesce(bool_or(list_contains(regexp_split_to_array(coalesce(inclusive_surcharges, ''), '[^A-Za-z0-9]+'), '{c}') OR (charge = '{c}'"
+    f" AND ({' OR '.join(spec_zero(x) for x in S.KEPT_EQUIPMENT)}) AND coalesce({', '.join(spec_amount(x) for x in S.KEPT_EQUIPMENT)}) IS NULL)), false) AS {name}"
+    for c, name in (("OHC", "has_ohc"), ("DHC", "has_dhc"))
+)
+
+
+def _handling(end: str, code: str, flag: str) -> str:
+    same = " AND ".join(f"h.{c} IS NOT DISTINCT FROM b.{c}" for c in [*S.LANE, "currency"])
+    own = f"(SELECT CASE WHEN min(\"40HC\") = max(\"40HC\") THEN min(\"40HC\") END FROM p h WHERE h.charge = '{code}' AND {same})"
+    usual = f"(SELECT median(\"40HC\") FROM p h WHERE h.charge = '{code}' AND h.{end} = b.{end} AND h.currency = b.currency)"
+    return f"CASE WHEN {flag} THEN 0 END AS z_{end}, {own} AS o_{end}, {usual} AS u_{end}"
+
+
+ORACLE_SQL["thc_comparable_rates"] = f"""WITH {KEPT},
+p AS MATERIALIZED (SELECT row_idx, charge, {LANE}, {prices_sql('spec')} FROM kept),
+l AS (SELECT {LANE}, {_FLAGS} FROM kept GROUP BY ALL),
+b AS (SELECT p.*, has_ohc, has_dhc FROM p JOIN l ON {_lane_eq('p', 'l')} WHERE charge = 'BAS' AND currency IS NOT NULL AND "40HC" IS NOT NULL),
+t AS (SELECT *, {_handling('origin', 'OHC', 'has_ohc')}, {_handling('destination', 'DHC', 'has_dhc')} FROM b)
+SELECT workbook_id, row_idx, origin, destination, currency, "40HC", coalesce(z_origin, o_origin, u_origin) AS origin_thc,
+  coalesce(z_destination, o_destination, u_destination) AS destination_thc, "40HC" + origin_thc + destination_thc AS total_40hc,
+  (coalesce(z_origin, o_origin) IS NULL AND u_origin IS NOT NULL) OR (coalesce(z_destination, o_destination) IS NULL AND u_destination IS NOT NULL) AS estimated
+FROM t"""

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratedesk import schema as S
+from ratedesk.operators.calendar import in_force
+from ratedesk.operators.cleaning import ROW_KEY
 from ratedesk.operators.contracts import CONTRACT_FIELDS, attach_contract
+from ratedesk.operators.lanes import lane_thc_spec
 from ratedesk.operators.prices import expand_prices
+from ratedesk.operators.revisions import entry_changes, previous_sheets
+from ratedesk.operators.routes import cheapest_paths
 from ratedesk.plans.common import current, kept, with_carrier
 from ratedesk.plans.reports import base_rates
+from ratedesk.sources import tables as T
 
 DEFAULT_DAY = "2026-01-15"
 
@@ -238,3 +244,84 @@ def contract_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return attach_contract(sheets, current(spark, folder)).select(
         "workbook_id", *CONTRACT_FIELDS, "offers", "compared", "above", "avg_ratio"
     )
+
+
+SERIES = ["customer", "carrier"]
+SUBJECT = ["origin", "destination", "charge"]
+
+
+def _contract_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict prices of kept rows with a charge, ports, and a known customer and carrier."""
+    rows = kept(spark, folder).dropna(subset=SUBJECT)
+    priced = expand_prices(rows, "spec", keep=["workbook_id", "row_idx", "effective_date", "expiry_date", *SUBJECT])
+    return priced.join(current(spark, folder).select("workbook_id", *SERIES).dropna(), "workbook_id")
+
+
+def rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The price in force for each customer, carrier, route and charge on every day.
+
+    Where several rows are valid on a day, the one delivered last counts, then
+    that of the largest sheet number, then the lowest in its sheet.
+    """
+    delivered = T.rate_lines(spark, folder).groupBy(*ROW_KEY).agg(F.max("received_at").alias("received_at"))
+    offers = _contract_rates(spark, folder).dropna(subset=["effective_date", "expiry_date"]).join(delivered, ROW_KEY)
+    return in_force(offers, [*SERIES, *SUBJECT], ["received_at", *ROW_KEY], S.MEASURES)
+
+
+def sheet_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes and charges that each new sheet adds, drops or reprices against its predecessor.
+
+    The predecessor is the sheet that the same carrier sent the same customer before.
+    """
+    rates = _contract_rates(spark, folder)
+    received = T.rate_lines(spark, folder).groupBy("workbook_id").agg(F.min("received_at").alias("first_received"))
+    sheets = rates.select("workbook_id", *SERIES).distinct().join(received, "workbook_id")
+    entries = rates.select("workbook_id", *SUBJECT, *S.MEASURES).distinct()
+    pairs = previous_sheets(sheets, SERIES)
+    changes = entry_changes(entries, pairs, SUBJECT, S.MEASURES).join(pairs.select("workbook_id", *SERIES), "workbook_id")
+    return changes.select("workbook_id", "prev_workbook_id", *SERIES, "change", *SUBJECT, *S.MEASURES)
+
+
+def transshipment_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest way between two ports: directly, or over one or two others.
+
+    All legs are base freight in one currency and valid on a common day.
+    """
+    legs = _coded_base(spark, folder).filter("`40HC` > 0 and effective_date <= expiry_date")
+    legs = legs.select(*GROUP, F.col("40HC").alias("price"), F.col("effective_date").alias("valid_from"), F.col("expiry_date").alias("valid_to"))
+    found = cheapest_paths(legs)
+    return found.withColumnsRenamed({"total": "total_40hc", "direct": "direct_40hc"})
+
+
+def thc_comparable_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Base freight offers with terminal handling at both ends added where they exclude it.
+
+    A missing charge is taken from the offer's own lane if that quotes one price,
+    else it is the median over all sheets for that port and currency.
+    """
+    rows = kept(spark, folder)
+    priced = expand_prices(rows.filter(F.col("charge").isin("BAS", S.OHC, S.DHC)), "spec", keep=["row_idx", "charge", *S.LANE])
+    priced = priced.filter("currency is not null and `40HC` is not null")
+    offers = priced.filter("charge = 'BAS'")
+    handling = priced.filter("charge != 'BAS'")
+    included = lane_thc_spec(rows)
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+        return left.join(right, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left").drop(*[f"_{k}" for k in keys])
+
+    offers = joined(offers, included.select(*S.LANE, "has_ohc", "has_dhc"), S.LANE)
+    for end, code, flag in (("origin", S.OHC, "has_ohc"), ("destination", S.DHC, "has_dhc")):
+        of_end = handling.filter(F.col("charge") == code)
+        one = F.when(F.min("40HC") == F.max("40HC"), F.min("40HC")).alias("_own")
+        offers = joined(offers, of_end.groupBy(*S.LANE, "currency").agg(one), [*S.LANE, "currency"])
+        usual = of_end.filter(F.col(end).isNotNull()).groupBy(end, "currency").agg(F.median("40HC").alias("_usual"))
+        offers = offers.join(usual, [end, "currency"], "left")
+        price = F.when(F.col(flag), 0.0).otherwise(F.coalesce("_own", "_usual"))
+        guessed = ~F.col(flag) & F.col("_own").isNull() & F.col("_usual").isNotNull()
+        offers = offers.withColumn(f"{end}_thc", price).withColumn(f"_{end}_guessed", guessed).drop("_own", "_usual")
+    total = F.col("40HC") + F.col("origin_thc") + F.col("destination_thc")
+    return offers.select(
+        *ROW_KEY, "origin", "destination", "currency", "40HC", "origin_thc", "destination_thc",
+        total.alias("total_40hc"), (F.col("_origin_guessed") | F.col("_destination_guessed")).alias("estimated"),
+    )

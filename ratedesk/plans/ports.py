@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratedesk.operators import ports as P
 from ratedesk.operators.components import component_roots
+from ratedesk.operators.spelling import similar_names
 from ratedesk.plans.common import kept
-from ratedesk.session import ship_package
+from ratedesk.session import ship_package, staged
 from ratedesk.sources import tables as T
 
 
@@ -100,3 +101,20 @@ def suggest_port_codes(spark: SparkSession, folder: str) -> DataFrame:
         .alias("method"),
         "country_prefix",
     )
+
+
+def misspelt_port_names(spark: SparkSession, folder: str, edits: int = 2) -> DataFrame:
+    """Lookup names that an uncoded place name was probably meant to be.
+
+    Case, edge spaces and Unicode composition don't count as errors. Every
+    lookup name within ``edits`` typing errors is listed.
+    """
+    ship_package(spark)
+    ports = T.port_lookup(spark, folder)
+    unknown = P.unknown_port_names(kept(spark, folder), ports)
+    names = unknown.groupBy("name").agg(F.sum("rows").cast("long").alias("rows")).withColumn("folded", P.fold_name(F.col("name")))
+    names = staged(names, "uncoded-names")
+    known = ports.groupBy("port_name").agg(P.sorted_codes().alias("codes"))
+    known = staged(known.withColumn("known", P.fold_name(F.col("port_name"))), "known-names")
+    pairs = similar_names(names, known.select(F.col("known").alias("folded")), edits)
+    return names.join(pairs, "folded").join(known, "known").select("name", "port_name", "edits", "codes", "rows")
