@@ -85,7 +85,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     chunks = staged(shared_chunks(cut), "line-chunks")
 
     def joined(of_docs: DataFrame, how: str) -> DataFrame:
-        of_docs = of_docs.withColumnsRenamed({"id": "_id", "mark": "_mark"})
+        # These tables grow with the corpus, so they are never broadcast; both joins share one exchange of the texts.
+        of_docs = of_docs.withColumnsRenamed({"id": "_id", "mark": "_mark"}).hint("merge")
         return cut.join(of_docs, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), how)
 
     # A line between equal ones has nothing but itself to compare; its pair decides.
