@@ -46,12 +46,17 @@ def normalized_text(c: Column) -> Column:
     return collapsed(F.coalesce(c, F.lit("nan")))
 
 
-def coded_price(c: Column) -> Column:
+def _unreadable(c: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("unreadable price: "), c)).cast("double")
+
+
+def coded_price(c: Column, strict: bool = False) -> Column:
     """``struct<amount double, currency string>`` under the coded token rules.
 
     Two tokens: the first is the amount (``0`` gives null, unreadable gives null)
     and the second the currency. One token: digits only are an amount (``0``
     gives null), anything else is a currency. Three or more tokens: both null.
+    With ``strict`` an unreadable amount before a currency stops the query.
     """
     text = normalized_text(c)
     tokens = F.split(text, " ")
@@ -63,21 +68,26 @@ def coded_price(c: Column) -> Column:
         F.when((n == 2) & (first != "0") & first.rlike(CODED_NUMBER), first.try_cast("double"))
         .when((n == 1) & digits & (first != "0"), first.try_cast("double"))
     )
+    if strict:
+        amount = F.when((n == 2) & ~first.rlike(CODED_NUMBER), _unreadable(c)).otherwise(amount)
     currency = F.when(n == 2, second).when((n == 1) & ~digits, first)
     return F.struct(amount.alias("amount"), currency.alias("currency"))
 
 
-def spec_price(c: Column) -> Column:
+def spec_price(c: Column, strict: bool = False) -> Column:
     """``struct<amount double, currency string, zero boolean>`` under the strict rules.
 
     ``amount`` is null for zero; ``zero`` says the text held an amount equal to
-    zero before it was nulled. Text outside the grammar gives nulls and false.
+    zero before it was nulled. Text outside the grammar gives nulls and false, or
+    stops the query with ``strict``; blank cells never do.
     """
     text = collapsed(c)
     ok = text.rlike(SPEC_PRICE)
     amount_text = F.regexp_extract(text, rf"^({SPEC_AMOUNT})", 1)
     currency_text = F.regexp_extract(text, rf"({SPEC_CURRENCY})$", 1)
     raw_amount = F.when(ok & (amount_text != ""), amount_text.cast("double"))
+    if strict:
+        raw_amount = F.when(~ok & (text != ""), _unreadable(c)).otherwise(raw_amount)
     return F.struct(
         F.when(raw_amount != 0, raw_amount).alias("amount"),
         F.when(ok & (currency_text != ""), currency_text).alias("currency"),

@@ -27,9 +27,13 @@ def normalize_cells(df: DataFrame) -> DataFrame:
     return df.withColumn("text", P.normalized_text(F.col("raw")))
 
 
-def split_money(df: DataFrame, profile: str = "coded") -> DataFrame:
-    """Add ``amount`` and ``currency`` read from ``raw`` under a rule profile."""
-    parsed = P.coded_price(F.col("raw")) if profile == "coded" else P.spec_price(F.col("raw"))
+def split_money(df: DataFrame, profile: str = "coded", strict: bool = False) -> DataFrame:
+    """Add ``amount`` and ``currency`` read from ``raw`` under a rule profile.
+
+    Unreadable amounts are null, or stop the query with ``strict``.
+    """
+    parse = P.coded_price if profile == "coded" else P.spec_price
+    parsed = parse(F.col("raw"), strict)
     return df.withColumn("_p", parsed).select(
         *[c for c in df.columns], F.col("_p.amount").alias("amount"), F.col("_p.currency").alias("currency")
     )
@@ -48,10 +52,11 @@ def price_struct(profile: str = "coded"):
     )
 
 
-def expand_prices(df: DataFrame, profile: str = "coded", keep: list[str] | None = None) -> DataFrame:
+def expand_prices(df: DataFrame, profile: str = "coded", keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Replace the price cells by one currency and three container amounts.
 
-    45HDRY is dropped; amounts are never converted between currencies.
+    45HDRY is dropped; amounts are never converted between currencies. Unreadable
+    amounts are null, or stop the query with ``strict``.
     """
     keep = keep if keep is not None else [c for c in df.columns if c not in S.PRICE_CELLS]
     parse = P.coded_price if profile == "coded" else P.spec_price
@@ -59,7 +64,7 @@ def expand_prices(df: DataFrame, profile: str = "coded", keep: list[str] | None
     # Each cell is parsed once into its own column; the vote reads each parsed
     # currency several times, and a separate projection keeps Catalyst from
     # inlining (and so repeating) the regex chain into every reference.
-    parsed = df.select(*keep, *[parse(F.col(c)).alias(f"_p{i}") for i, c in enumerate(S.KEPT_EQUIPMENT)])
+    parsed = df.select(*keep, *[parse(F.col(c), strict).alias(f"_p{i}") for i, c in enumerate(S.KEPT_EQUIPMENT)])
     return parsed.select(
         *keep,
         vote(F.col("_p0.currency"), F.col("_p1.currency"), F.col("_p2.currency")).alias("currency"),

@@ -218,7 +218,7 @@ def _tokens(c: str) -> str:
 
 
 def _lists(code: str) -> str:
-    return f"(list_contains({_tokens('inclusive_surcharges')}, '{code}') OR (charge = '{code}' AND {_zero_priced()}))"
+    return f"(list_contains({_tokens('inclusive_surcharges')}, '{code}') OR (charge IS NOT DISTINCT FROM '{code}' AND {_zero_priced()}))"
 
 
 ORACLE_SQL["lane_thc_spec"] = f"""WITH {KEPT},
@@ -447,13 +447,6 @@ c AS (SELECT *, CASE WHEN (w, origin, destination, charge) IN (SELECT (w, origin
 SELECT w AS workbook_id, c.prev AS prev_workbook_id, customer, carrier, change, origin, destination, charge, currency, "20DC", "40DC", "40HC"
 FROM c JOIN s ON s.workbook_id = w"""
 
-_FLAGS = ", ".join(
-    f"coalesce(bool_or(list_contains(regexp_split_to_array(coalesce(inclusive_surcharges, ''), '[^A-Za-z0-9]+'), '{c}') OR (charge = '{c}'"
-    f" AND ({' OR '.join(spec_zero(x) for x in S.KEPT_EQUIPMENT)}) AND coalesce({', '.join(spec_amount(x) for x in S.KEPT_EQUIPMENT)}) IS NULL)), false) AS {name}"
-    for c, name in (("OHC", "has_ohc"), ("DHC", "has_dhc"))
-)
-
-
 def _handling(end: str, code: str, flag: str) -> str:
     same = " AND ".join(f"h.{c} IS NOT DISTINCT FROM b.{c}" for c in [*S.LANE, "currency"])
     own = f"(SELECT CASE WHEN min(\"40HC\") = max(\"40HC\") THEN min(\"40HC\") END FROM p h WHERE h.charge = '{code}' AND {same})"
@@ -463,10 +456,81 @@ def _handling(end: str, code: str, flag: str) -> str:
 
 ORACLE_SQL["thc_comparable_rates"] = f"""WITH {KEPT},
 p AS MATERIALIZED (SELECT row_idx, charge, {LANE}, {prices_sql('spec')} FROM kept),
-l AS (SELECT {LANE}, {_FLAGS} FROM kept GROUP BY ALL),
+l AS (SELECT {LANE}, bool_or({_lists('OHC')}) AS has_ohc, bool_or({_lists('DHC')}) AS has_dhc FROM kept GROUP BY ALL),
 b AS (SELECT p.*, has_ohc, has_dhc FROM p JOIN l ON {_lane_eq('p', 'l')} WHERE charge = 'BAS' AND currency IS NOT NULL AND "40HC" IS NOT NULL),
 t AS (SELECT *, {_handling('origin', 'OHC', 'has_ohc')}, {_handling('destination', 'DHC', 'has_dhc')} FROM b)
 SELECT workbook_id, row_idx, origin, destination, currency, "40HC", coalesce(z_origin, o_origin, u_origin) AS origin_thc,
   coalesce(z_destination, o_destination, u_destination) AS destination_thc, "40HC" + origin_thc + destination_thc AS total_40hc,
   (coalesce(z_origin, o_origin) IS NULL AND u_origin IS NOT NULL) OR (coalesce(z_destination, o_destination) IS NULL AND u_destination IS NOT NULL) AS estimated
 FROM t"""
+
+_GLOSSARY = _q(S.GLOSSARY)
+_TOKENS = "regexp_split_to_array(coalesce(inclusive_surcharges, ''), '[^A-Za-z0-9]+')"
+_EACH_CURRENCY = ", ".join(f"{spec_currency(c)} AS c{i}" for i, c in enumerate(S.KEPT_EQUIPMENT, 1))
+
+ORACLE_SQL["charge_slice"] = f"""WITH {KEPT}, p AS (SELECT workbook_id, row_idx, effective_date, expiry_date, origin, destination, commodity,
+  {prices_sql('coded')} FROM kept WHERE charge = 'OHC')
+SELECT * RENAME (currency AS ohc_currency, "20DC" AS ohc_20dc, "40DC" AS ohc_40dc, "40HC" AS ohc_40hc) FROM p"""
+
+ORACLE_SQL["currency_conflicts"] = f"""WITH {KEPT}, c AS (SELECT workbook_id, row_idx, charge, {_EACH_CURRENCY} FROM kept)
+SELECT workbook_id, row_idx, charge, [c1, c2, c3] AS currencies, {spec_vote('c1', 'c2', 'c3')} AS chosen
+FROM c WHERE c1 <> c2 OR c1 <> c3 OR c2 <> c3"""
+
+ORACLE_SQL["equipment_price_anomalies"] = f"""WITH {KEPT}, p AS (SELECT workbook_id, row_idx, charge, {_EACH_CURRENCY},
+  {spec_amount('raw_20dry')} AS a20, {spec_amount('raw_40dry')} AS a40, {spec_amount('raw_40hdry')} AS a40hc FROM kept)
+SELECT workbook_id, row_idx, charge, '40DC<20DC' AS issue, a20, a40, a40hc FROM p WHERE c1 = c2 AND a40 < a20
+UNION ALL SELECT workbook_id, row_idx, charge, '40HC<40DC', a20, a40, a40hc FROM p WHERE c2 = c3 AND a40hc < a40"""
+
+ORACLE_SQL["inclusive_conflicts"] = f"""WITH {KEPT}, p AS (SELECT workbook_id, row_idx, charge, {prices_sql('spec')} FROM kept
+  WHERE charge IN ({_GLOSSARY}) AND list_contains({_TOKENS}, charge))
+SELECT * FROM p WHERE coalesce("20DC", "40DC", "40HC") IS NOT NULL"""
+
+ORACLE_SQL["thc_disagreements"] = f"""WITH a AS ({ORACLE_SQL['lane_thc']}),
+b AS ({ORACLE_SQL['lane_thc_spec']})
+SELECT {', '.join('a.' + c for c in S.LANE)}, a.thc_used AS coded_thc, b.thc_used AS spec_thc, ohc_rows, dhc_rows
+FROM a JOIN b ON {_lane_eq('a', 'b')} WHERE a.thc_used IS DISTINCT FROM b.thc_used"""
+
+ORACLE_SQL["contract_amendments"] = f"""WITH {CURRENT}, v AS (SELECT DISTINCT * FROM contract_headers)
+SELECT v.workbook_id, count(*) AS versions,
+  coalesce(list_sort(list(DISTINCT v.contract_number) FILTER (WHERE v.contract_number IS NOT NULL)), []) AS contract_numbers,
+  any_value(cur.contract_number) AS current, min(v.received_at) AS first_received, max(v.received_at) AS last_received
+FROM v JOIN cur USING (workbook_id) GROUP BY v.workbook_id HAVING count(*) >= 2"""
+
+ORACLE_SQL["charge_code_variants"] = f"""WITH {PATCHED}, f AS (SELECT charge, workbook_id,
+  translate(regexp_replace(charge, '^{WS}|{WS}$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS folded
+  FROM patched WHERE charge IS NOT NULL AND charge NOT IN ({_GLOSSARY}))
+SELECT charge, count(*) AS rows, count(DISTINCT workbook_id) AS workbooks, folded, CASE WHEN folded IN ({_GLOSSARY}) THEN folded END AS glossary_match
+FROM f GROUP BY charge, folded"""
+
+ORACLE_SQL["port_lookup_drift"] = f"""WITH s AS ({ORACLE_SQL['lookup_sheet_scan']}),
+d AS (SELECT port_name, list_sort(list(DISTINCT port_code)) AS codes FROM port_lookup WHERE port_code IS NOT NULL GROUP BY port_name)
+SELECT workbook_id, port_name, port_code AS sheet_code, coalesce(codes, []) AS db_codes FROM s LEFT JOIN d USING (port_name)
+WHERE port_code IS NULL OR codes IS NULL OR NOT list_contains(codes, port_code)"""
+
+_BAD_PRICE = " OR ".join(
+    f"({c} IS NOT NULL AND regexp_replace({c}, '^{WS}|{WS}$', '', 'g') <> '' AND {spec_raw_amount(c)} IS NULL AND {spec_currency(c)} IS NULL)"
+    for c in S.KEPT_EQUIPMENT
+)
+_CHECKS = {
+    "bad_price": _BAD_PRICE,
+    "expiry_before_effective": "expiry_date < effective_date",
+    "missing_charge": "charge IS NULL",
+    "missing_date": "effective_date IS NULL OR expiry_date IS NULL",
+    "no_destination": "discharge_port IS NULL AND delivery IS NULL",
+    "no_origin": "load_port IS NULL AND receipt IS NULL",
+    "redelivered": "n > 1",
+    "unknown_charge": f"charge NOT IN ({_GLOSSARY})",
+}
+ORACLE_SQL["rate_lines_validate"] = f"""WITH {DISTINCT_ROWS}, c AS (SELECT workbook_id, row_idx, count(*) AS n FROM rate_lines GROUP BY ALL),
+r AS (SELECT workbook_id, row_idx, list_filter([{', '.join(f"CASE WHEN {test} THEN '{code}' END" for code, test in _CHECKS.items())}], lambda x: x IS NOT NULL) AS reasons
+  FROM rl JOIN c USING (workbook_id, row_idx))
+SELECT *, len(list_filter(reasons, lambda x: x <> 'redelivered')) = 0 AS valid FROM r"""
+
+# Prices of a lane's charges that are quoted once, summed per currency.
+ORACLE_SQL["all_in_price"] = f"""WITH {KEPT}, p AS (SELECT DISTINCT {LANE}, charge, {prices_sql('spec')} FROM kept WHERE charge IN ({_GLOSSARY})),
+n AS (SELECT *, count(*) OVER (PARTITION BY {LANE}, charge) AS tuples FROM p),
+l AS (SELECT {LANE}, max(tuples) AS most, count(DISTINCT currency) AS currencies FROM n GROUP BY ALL),
+t AS (SELECT {LANE}, currency, coalesce(list_sort(list(charge) FILTER (WHERE tuples = 1)), []) AS charges,
+  sum("20DC") FILTER (WHERE tuples = 1) AS total_20dc, sum("40DC") FILTER (WHERE tuples = 1) AS total_40dc, sum("40HC") FILTER (WHERE tuples = 1) AS total_40hc
+  FROM n WHERE currency IS NOT NULL GROUP BY ALL)
+SELECT t.*, most = 1 AND currencies = 1 AS complete FROM t JOIN l ON {_lane_eq('t', 'l')}"""

@@ -14,6 +14,7 @@ from ratedesk.operators.ports import unknown_port_names
 from ratedesk.operators.prices import expand_prices
 from ratedesk.operators.validation import validate_rate_lines
 from ratedesk.plans.common import current, kept
+from ratedesk.session import new_output_dir, staged
 from ratedesk.sources import tables as T
 
 def rate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ def report_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One quality line per rate sheet; report sizes are exact counts."""
-    k = kept(spark, folder).cache()
+    k = staged(kept(spark, folder), "kept-rates")
     ports = T.port_lookup(spark, folder)
     sizes = _sizes(spark, folder, k)
     per = [
@@ -147,14 +148,17 @@ def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def report_export(spark: SparkSession, folder: str, output: str | None = None, groups: int = 4) -> DataFrame:
+def report_export(spark: SparkSession, folder: str, output: str | None = None, groups: int = 4, layout: str = "wide") -> DataFrame:
     """Write the coded report as one CSV output per sheet; return the manifest.
 
+    ``layout`` is ``wide`` (a row per lane, four columns per charge) or ``long``
+    (a row per price), which stays in proportion to the sheet however often its
+    lanes repeat a charge.
     ``output`` defaults to a fresh folder under the shared folder; pointing a
     rerun at the same ``output`` resumes a stopped export.
     """
-    from ratedesk.session import new_output_dir
     from ratedesk.sinks.export import export_report
 
-    report = R.rate_report(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder), keep_order=True)
+    build = {"wide": R.rate_report, "long": R.rate_report_long}[layout]
+    report = build(kept(spark, folder), T.port_lookup(spark, folder), current(spark, folder), keep_order=True)
     return export_report(report, output or new_output_dir(spark, "report_export"), groups=groups)

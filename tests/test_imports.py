@@ -121,3 +121,29 @@ def test_the_row_filter_reaches_the_scan(spark, tiny, capsys):
     reports.lane_port_codes(spark, tiny).explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert any(all(f"EqualTo({c}," in line for c in ("service_mode", "commodity", "rate_basis")) for line in pushed)
+
+
+def test_workbook_rows_are_corrected_before_the_filter(spark, workbooks, scratch):
+    at = dt.datetime(2026, 1, 2)
+    fixes = [(1, 1, 7, "service_mode", "CY/CY", at), (2, 1, 3, "raw_20dry", "11 USD", at), (3, 1, 4, "service_mode", "CY/SD", at), (4, 2, 0, "charge", "BAS", at)]
+    corrections = spark.createDataFrame(fixes, S.CELL_PATCHES_DDL)
+    report = sheets.workbook_import(spark, workbooks, f"{scratch}/out", corrections)
+    assert {(r["destination_name"], r["charge"], r["20DC"]) for r in report.collect()} == {
+        ("Rotterdam", "BAS", 1200.0), ("Rotterdam", "BAS", 1300.0), ("Rotterdam", "LSS", 11.0), ("Bergen", "BAS", 7.0),
+    }
+
+
+def test_a_long_report_is_exported_whole(spark, tiny, scratch):
+    manifest = {r["workbook_id"]: r["rows"] for r in reports.report_export(spark, tiny, f"{scratch}/out", layout="long").collect()}
+    report = reports.rate_report_long(spark, tiny)
+    assert manifest == {r["workbook_id"]: r["count"] for r in report.groupBy("workbook_id").count().collect()}
+    for book in list(manifest)[:3]:
+        lines = [line for path in sorted(glob.glob(f"{scratch}/out/group-*/attempt-*/files/workbook_id={book}/*.csv")) for line in open(path, encoding="utf-8")]
+        assert lines[0].strip() == ",".join(report.columns[1:]) and len(lines) == manifest[book] + 1
+
+
+def test_template_drift_of_made_up_headers(spark, workbooks):
+    (row,) = sheets.template_drift(spark, workbooks).collect()
+    header = ["Origin Port (code)", "LSS, currency", "LSS, 20DC", "BAS, currency", "BAS, 20DC", "BAS, 40DC", "BAS, 40HC", "Remarks", "BAS, currency"]
+    assert row["missing"] == [c for c in S.REPORT_COLUMNS if c not in header]
+    assert (row["extra"], row["in_order"], row["ok"]) == (["Remarks"], False, False)

@@ -288,4 +288,6 @@ def test_priced_charges_from_rows_equal_from_lanes(spark, request, which):
     from ratedesk.plans.common import kept
 
     k = kept(spark, request.getfixturevalue(which))
-    assert R.priced_charges_of_rows(k) == R.priced_charges(R.spec_lanes(k))
+    lanes = R.spec_lanes(k).collect()
+    priced = [c for c in S.GLOSSARY if any(p[m] is not None for lane in lanes for p in lane[f"_l_{c}"] for m in ("20DC", "40DC", "40HC"))]
+    assert priced and R.priced_charges_of_rows(k) == R.order_charges(priced)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratedesk.functions import prices as P
+from ratedesk.operators.prices import split_money
 
 NBSP, TAB = " ", "\t"
 
@@ -131,3 +132,13 @@ def test_rules_match_plain_python(spark, values):
     for v, r in zip(values, got):
         assert (r[0], r[1]) == _python_coded(v), v
         assert (r[2], r[3]) == _python_spec(v), v
+
+
+@pytest.mark.parametrize(("profile", "bad"), [("coded", ["1,200 USD", "1_000 USD", "USD 100"]), ("spec", ["1,200 USD", "see tariff note", "100 usd"])])
+def test_strict_prices_stop_on_unreadable_amounts(spark, profile, bad):
+    frame = lambda cells: spark.createDataFrame([(c,) for c in cells], "raw string")
+    good = frame([c for c, *_ in CELLS if c is None or not c.strip() or c in ("100 USD", "0 USD", "USD", "100")])
+    assert split_money(good, profile, strict=True).collect() == split_money(good, profile).collect()
+    for cell in bad:
+        with pytest.raises(Exception, match="unreadable price"):
+            split_money(frame([cell]), profile, strict=True).collect()
