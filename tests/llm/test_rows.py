@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratedesk.llm.contamination import drop_contaminated
 from ratedesk.llm.mixing import mixed_documents
 from ratedesk.llm.near_duplicates import drop_near_duplicates
+from ratedesk.llm.passages import drop_repeated_passages
 from ratedesk.llm.sharding import with_shards
 from ratedesk.llm.toxicity import drop_toxic
 from tests.llm.rows import edited, prose
@@ -57,3 +58,13 @@ def test_internal_names_may_occur_as_columns(spark, stage):
     assert out.columns[:9] == table(spark, []).columns
     assert stage is mixed_documents or kept(out) == sorted((str(i), t) for i, t in texts)
     assert kept(out) == kept(stage(table(spark, texts[::-1])))
+
+
+def test_passages_are_cut_from_the_row_that_repeats_them(spark):
+    passage = " ".join(prose(7, 80).split())
+    short, clean = f"{passage} end", prose(8, 30)
+    docs = table(spark, [(1, passage), (5, clean), (5, f"{prose(9, 200)} {passage}"), (5, short)])
+    out = {(r["doc_id"], len(r["text"]) + r["removed_chars"]): r["removed_chars"] for r in drop_repeated_passages(docs).collect()}
+    assert out[1, len(passage)] == out[5, len(clean)] == 0
+    assert sum(n > 0.6 * len(passage) for n in out.values()) == 2
+    assert {r["removed_chars"] for r in drop_repeated_passages(docs, min_words=500).collect()} == {0}
