@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratedesk import schema as S
+from ratedesk.functions.codes import inclusive_tokens
+from ratedesk.operators.bundles import bundle_rules, code_set, counted_sets, missing_codes
 from ratedesk.operators.calendar import in_force
 from ratedesk.operators.cleaning import ROW_KEY
 from ratedesk.operators.contracts import CONTRACT_FIELDS, attach_contract
+from ratedesk.operators.effects import with_expected
 from ratedesk.operators.lanes import lane_thc_spec
 from ratedesk.operators.prices import expand_prices
 from ratedesk.operators.revisions import entry_changes, previous_sheets
 from ratedesk.operators.routes import cheapest_paths
 from ratedesk.plans.common import current, kept, with_carrier
 from ratedesk.plans.reports import base_rates
+from ratedesk.session import new_output_dir, staged
 from ratedesk.sources import tables as T
 
 DEFAULT_DAY = "2026-01-15"
@@ -325,3 +329,42 @@ def thc_comparable_rates(spark: SparkSession, folder: str) -> DataFrame:
         *ROW_KEY, "origin", "destination", "currency", "40HC", "origin_thc", "destination_thc",
         total.alias("total_40hc"), (F.col("_origin_guessed") | F.col("_destination_guessed")).alias("estimated"),
     )
+
+
+def expected_base_rate(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """What each base freight offer should cost given its ports, carrier and month.
+
+    Each currency is fitted on its own, on a logarithmic scale. Offers more than
+    ``factor`` times above or below the expected price are ``outlier``.
+    """
+    offers = _coded_base(spark, folder).filter("effective_date is not null and `40HC` > 0")
+    offers = with_carrier(offers, spark, folder).filter("carrier is not null")
+    month = F.date_format("effective_date", "yyyy-MM").alias("_month")
+    offers = offers.select(*ROW_KEY, *GROUP, "carrier", "40HC", month, F.log("40HC").alias("_log")).distinct()
+    fitted = with_expected(offers, "currency", ["origin_code", "destination_code", "carrier", "_month"], "_log")
+    fitted = fitted.withColumn("expected_40hc", F.exp("expected")).withColumn("ratio", F.col("40HC") / F.col("expected_40hc"))
+    outlier = (F.col("ratio") > factor) | (F.col("ratio") < 1 / factor)
+    return fitted.select(*ROW_KEY, *GROUP[:2], "carrier", "currency", "40HC", "expected_40hc", "ratio", outlier.alias("outlier"))
+
+
+def charge_bundles(spark: SparkSession, folder: str, output: str | None = None, share: float = 0.01, confidence: float = 0.9) -> DataFrame:
+    """Lanes whose quote lacks a charge that usually comes with the ones it has.
+
+    A lane has a charge if it quotes it, at any price, or lists it as included.
+    A rule needs its charges together in ``share`` of all lanes, and the further
+    charge in ``confidence`` of these. The rules are written as a table under
+    ``output`` (a fresh folder in the shared folder by default).
+    """
+    out = output or new_output_dir(spark, "charge_bundles")
+    codes = S.GLOSSARY
+    rows = kept(spark, folder).withColumn("_listed", inclusive_tokens(F.col("inclusive_surcharges")))
+    has = lambda c: F.col("charge").eqNullSafe(F.lit(c)) | F.array_contains("_listed", c)
+    lanes = staged(rows.select(*S.LANE, code_set(has, codes).alias("set")).groupBy(*S.LANE).agg(F.bit_or("set").alias("set")), "lane-charges")
+    counts = counted_sets(lanes)
+    rules = bundle_rules(counts, codes, share, confidence)
+    name = lambda number: F.element_at(F.array(*[F.lit(c) for c in codes]), number + 1)
+    held = F.filter(F.array(*[F.when(F.col("set").bitwiseAND(1 << i) != 0, c) for i, c in enumerate(codes)]), lambda c: c.isNotNull())
+    rules.withColumn("charges", held).withColumn("further_charge", name(F.col("further"))).write.parquet(f"{out}/rules")
+    rules = spark.read.parquet(f"{out}/rules").select(*rules.columns)
+    missing = lanes.join(missing_codes(counts, rules, codes), "set")
+    return missing.select(*S.LANE, name(F.col("further")).alias("missing_charge"), "confidence")
