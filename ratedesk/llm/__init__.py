@@ -2,6 +2,7 @@
 
 Each module holds one operator on DataFrames: deduplication of lines, passages
 and whole documents, benchmark decontamination, toxicity and language-model
-scores, personal data, source mixing, vector search and sharding. ``jobs`` binds
-them to the tables ``documents``, ``embeddings``, ``benchmark`` and ``labels``.
+scores, personal data, source mixing, vector search, sharding, row proofs, word
+choice of sources and URL verdicts. ``jobs`` binds them to the tables
+``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``labels``.
 """

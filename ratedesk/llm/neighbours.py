@@ -10,6 +10,7 @@ parts, where all rows are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -127,12 +128,10 @@ def train_router(sample: np.ndarray, parts: int) -> Router:
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, vector)`` as doubles, without null, zero or non-finite vectors, in the commonest length."""
+    """``(id, vector)`` as doubles, without null, zero or non-finite vectors."""
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (common["n"] if common else 0))
+    return rows.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -140,23 +139,29 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, id_col: str =
 
     ``is_query`` is a condition on the column ``id``. ``score`` is the Euclidean
     distance in double precision; ties go to the smaller id. Vectors that are
-    null or zero, hold null or non-finite values, or differ in length from most
-    take no part. Equal vectors are searched and compared once.
+    null or zero, or hold null or non-finite values, take no part. Vectors of
+    different length have no distance, so each length is searched on its own.
+    Equal vectors are searched and compared once.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = usable_vectors(vectors, id_col, vector_col).withColumn("key", F.xxhash64("vector"))
+    usable = usable_vectors(vectors, id_col, vector_col)
+    lengths = sorted(r[0] for r in usable.select(F.size("vector")).distinct().collect())
+    found = [_nearest_of_length(usable.filter(F.size("vector") == n), is_query, k, id_col) for n in lengths]
+    schema = f"query_id bigint, rank int, `{id_col}` bigint, score double"
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+
+
+def _nearest_of_length(vectors: DataFrame, is_query, k: int, id_col: str) -> DataFrame:
+    rows = vectors.withColumn("key", F.xxhash64("vector"))
     # A query needs at most k + 1 rows of one vector, itself included, so later copies cannot matter.
     place = F.row_number().over(Window.partitionBy("key", "vector").orderBy("id"))
     rows = staged(rows.withColumn("copy", place).filter(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    queries = usable_vectors(vectors, id_col, vector_col).filter(is_query).withColumn("key", F.xxhash64("vector"))
+    queries = vectors.filter(is_query).withColumn("key", F.xxhash64("vector"))
     queries = staged(queries, "queries")
     asks = 1 + queries.count() // BLOCK_ROWS
-    schema = f"query_id bigint, rank int, {id_col} bigint, score double"
     distinct = rows.groupBy("key", "vector").agg(F.min("id").alias("id"))
     total = distinct.count()
-    if not total:
-        return spark.createDataFrame([], schema)
     share = min(1.0, SAMPLE_ROWS / total)
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = np.array([r["vector"] for r in distinct.filter(drawn).select("vector").toLocalIterator()])

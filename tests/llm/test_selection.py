@@ -98,6 +98,9 @@ def test_few_vectors_give_all_candidates(spark):
     got = [tuple(r) for r in nearest_neighbours(df, F.col("id") % 100 == 0).orderBy("query_id", "rank").collect()]
     assert got == [(0, 1, 100, 0.0), (0, 2, 3, pytest.approx(5**0.5)), (100, 1, 0, 0.0), (100, 2, 3, pytest.approx(5**0.5))]
     assert nearest_neighbours(df.filter("false"), F.lit(True)).count() == 0
+    shorter = spark.createDataFrame([(200, [3.0]), (201, [1.0]), (202, [2.5])], df.schema)
+    both = nearest_neighbours(df.union(shorter), F.col("id") % 100 == 0).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in both] == [*got, (200, 1, 202, 0.5), (200, 2, 201, 2.0)]
 
 
 def test_blocks_of_rows_and_queries_change_nothing(spark, monkeypatch):
