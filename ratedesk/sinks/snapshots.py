@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ratedesk.session import ship_package
-from ratedesk.sources.files import put_file
+from ratedesk.sources.files import put_file, qualified
 
 
 def write_sqlite_snapshots(df: DataFrame, folder: str, table: str) -> DataFrame:
@@ -18,7 +18,7 @@ def write_sqlite_snapshots(df: DataFrame, folder: str, table: str) -> DataFrame:
     Shards are named by partition, so a retried task replaces its own file.
     Returns the shard manifest ``(path, rows)``, written to ``<folder>/_manifest``.
     """
-    folder = folder.rstrip("/")
+    folder = qualified(df.sparkSession, folder.rstrip("/"))
     ship_package(df.sparkSession)
     columns = df.columns
 

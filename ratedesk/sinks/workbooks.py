@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ratedesk import schema as S
 from ratedesk.session import ship_package
-from ratedesk.sources.files import put_file
+from ratedesk.sources.files import put_file, qualified
 from ratedesk.sources.xlsx import write_workbook
 
 SHEET_ORDER = [S.RATES_SHEET, S.LOOKUPS_SHEET, S.TEMPLATE_SHEET]
@@ -25,7 +25,7 @@ def write_workbooks(grid: DataFrame, folder: str) -> DataFrame:
     per sheet, which bounds the group. The manifest is written to
     ``<folder>/_manifest`` (that write runs the job) and returned.
     """
-    folder = folder.rstrip("/")
+    folder = qualified(grid.sparkSession, folder.rstrip("/"))
     ship_package(grid.sparkSession)
 
     def one_workbook(pdf: pd.DataFrame) -> pd.DataFrame:

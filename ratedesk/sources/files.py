@@ -9,6 +9,14 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` on the file system that Spark itself would use for it, as tasks can open it."""
+    short = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = short.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(short)
+    return full.toUri().getPath() if full.toUri().getScheme() == "file" else full.toString()
 
 
 def _resolve(path: str):
