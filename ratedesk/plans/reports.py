@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratedesk import schema as S
 from ratedesk.operators import lanes as L
 from ratedesk.operators import report as R
-from ratedesk.operators.cleaning import kept_rates
+from ratedesk.operators.cleaning import ROW_KEY, kept_rates
 from ratedesk.operators.ports import lane_port_codes as attach_lane_codes
 from ratedesk.operators.ports import unknown_port_names
 from ratedesk.operators.prices import expand_prices
@@ -36,14 +36,21 @@ def import_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """What manual cell corrections change in an import that was loaded without them.
 
     Rows of the long report that stand only in the import before the corrections
-    are ``removed``, those only in the one after them ``added``.
+    are ``removed``, those only in the one after them ``added``. A lane's rows
+    follow from the lane alone, so only lanes that hold a corrected row, before or
+    after its correction, are built.
     """
-    rates, ports = T.rate_lines(spark, folder), T.port_lookup(spark, folder)
-    uncorrected = kept_rates(rates, T.cell_patches(spark, folder).filter(F.lit(False)))
-    before = R.rate_report_long(uncorrected, ports, current(spark, folder))
-    both = before.withColumn("change", F.lit("removed")).union(rate_report_long(spark, folder).withColumn("change", F.lit("added")))
-    changed = both.groupBy(*before.columns).agg(F.min("change").alias("change"), F.count(F.lit(1)).alias("_n"))
-    return changed.filter("_n = 1").select("change", *before.columns)
+    rates, fixes, ports = T.rate_lines(spark, folder), T.cell_patches(spark, folder), T.port_lookup(spark, folder)
+    before, after = kept_rates(rates, fixes.filter(F.lit(False))), kept_rates(rates, fixes)
+    corrected = fixes.filter(F.col("column_name").isin(S.PATCHABLE_COLUMNS)).select(*ROW_KEY).distinct()
+    touched = [rows.join(corrected, ROW_KEY, "left_semi").select(*S.LANE) for rows in (before, after)]
+    touched = staged(touched[0].union(touched[1]).distinct(), "corrected-lanes").withColumnsRenamed({c: f"_{c}" for c in S.LANE})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in S.LANE]
+    report = lambda rows: R.rate_report_long(rows.join(touched, same, "left_semi"), ports, current(spark, folder))
+    old, new = report(before), report(after)
+    both = old.withColumn("change", F.lit("removed")).union(new.withColumn("change", F.lit("added")))
+    changed = both.groupBy(*old.columns).agg(F.min("change").alias("change"), F.count(F.lit(1)).alias("_n"))
+    return changed.filter("_n = 1").select("change", *old.columns)
 
 
 def report_unpivot(spark: SparkSession, folder: str) -> DataFrame:

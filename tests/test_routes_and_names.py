@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from ratedesk import schema as S
 from ratedesk.operators.calendar import in_force
 from ratedesk.operators.revisions import entry_changes, previous_sheets
 from ratedesk.operators.routes import cheapest_paths
@@ -97,6 +98,25 @@ def test_misspelt_names_of_the_rate_sheets(spark, tiny):
     assert len(got) == len(set(got)) and set(got) == expected and expected
 
 
+def test_variants_and_suggested_codes(spark, scratch):
+    """Names and codes made up for the test."""
+    names = [("Oslo, Nord", "NOOSL"), ("OSLO, NORD ", "NOOSL"), ("Bergen, Nord", "NOBGO"), ("Caf\u00e9, Sud", "SUCAF"), ("Cafe\u0301, Sud", "SUCAX"), ("Ville, Sud", None)]
+    spark.createDataFrame(names, "port_name string, port_code string").write.parquet(f"{scratch}/port_lookup.parquet")
+    used = ["oslo, nord", "CAF\u00c9, SUD", "Narvik, Nord", "Rome, Est", "Bergen, Nord"]
+    rows = [{"workbook_id": i % 2, "row_idx": i, "load_port": name, "service_mode": "CY/CY", "commodity": "FAK", "rate_basis": "PER_CONTAINER"} for i, name in enumerate(used * 2)]
+    spark.createDataFrame(rows, S.RATE_LINES_DDL).write.parquet(f"{scratch}/rate_lines.parquet")
+    spark.createDataFrame([], S.CELL_PATCHES_DDL).write.parquet(f"{scratch}/cell_patches.parquet")
+    variants = {tuple(r) for r in ports.port_name_variants(spark, scratch).collect()}
+    assert variants == {(n, f, 2) for n, f in zip([x[0] for x in names if x[0][0] in "OC"], ["oslo, nord"] * 2 + ["caf\u00e9, sud"] * 2, strict=True)}
+    got = {r["name"]: tuple(r)[1:] for r in ports.suggest_port_codes(spark, scratch).collect()}
+    assert got == {
+        "oslo, nord": (2, 2, ["NOOSL"], "NOOSL", "folded", "NO"),
+        "CAF\u00c9, SUD": (2, 2, ["SUCAF", "SUCAX"], None, "ambiguous", "SU"),
+        "Narvik, Nord": (2, 2, [], None, "country", "NO"),
+        "Rome, Est": (2, 2, [], None, None, None),
+    }
+
+
 def test_days_in_force_equal_a_plain_calendar(spark):
     pick = random.Random(8)
     offers = []
