@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratedesk.operators.cleaning import filter_rates, patch_cells, resolve_ports
+from ratedesk.operators.coded_rates import CODED_RATES_DDL, coded_rates
 from ratedesk.operators.contracts import merge_contract_history
-from ratedesk.session import new_output_dir
+from ratedesk.plans.common import current, kept
+from ratedesk.plans.sheets import sheet_rates_extract
+from ratedesk.session import new_output_dir, staged
 from ratedesk.sinks.commits import CommitLog
+from ratedesk.sinks.rate_store import RateStore
+from ratedesk.sources import sheets as G
 from ratedesk.sources import tables as T
 
 HISTORY_SCHEMA = (
@@ -86,3 +92,25 @@ def patched_rates_merge(
             patches.filter(F.to_date(F.date_trunc(period, "issued_at")) == F.lit(start)),
         )
     return merged.table()
+
+
+def rate_store_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load the rates of split rows and of raw workbooks into one stored table; return the table.
+
+    Rows are corrected, filtered and coded; split rows take contract and port
+    codes from the central tables, workbook rows from their own workbook.
+    Loading the same input into the same ``store`` again changes nothing. Each
+    load's folder keeps workbook rows with unreadable dates, and the reason,
+    under ``workbooks``.
+    """
+    rates = RateStore(spark, store or new_output_dir(spark, "rate_store"), CODED_RATES_DDL)
+    number, path = rates.next_load()
+    grid, fixes = T.sheet_cells(spark, folder), T.cell_patches(spark, folder)
+    split = staged(kept(spark, folder), "kept-rates")
+    read = resolve_ports(filter_rates(patch_cells(sheet_rates_extract(spark, folder, f"{path}/workbooks"), fixes)))
+    rows = coded_rates("rows", split, T.port_lookup(spark, folder), current(spark, folder)).union(
+        coded_rates("workbook", read, G.lookup_sheet_scan(grid), G.extract_preamble(grid))
+    )
+    named = lambda source, table: table.select(F.lit(source).alias("source"), "workbook_id")
+    rates.load(number, path, rows, named("rows", T.rate_lines(spark, folder)).union(named("workbook", grid)))
+    return rates.table()
