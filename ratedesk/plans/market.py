@@ -15,6 +15,8 @@ from ratedesk.operators.cleaning import ROW_KEY
 from ratedesk.operators.contracts import CONTRACT_FIELDS, attach_contract
 from ratedesk.operators.effects import with_expected
 from ratedesk.operators.lanes import lane_thc_spec
+from ratedesk.operators.levels import level_shifts
+from ratedesk.operators.overlap import similar_sets
 from ratedesk.operators.prices import expand_prices
 from ratedesk.operators.revisions import entry_changes, previous_sheets
 from ratedesk.operators.routes import cheapest_paths
@@ -368,3 +370,27 @@ def charge_bundles(spark: SparkSession, folder: str, output: str | None = None,
     rules = spark.read.parquet(f"{out}/rules").select(*rules.columns)
     missing = lanes.join(missing_codes(counts, rules, codes), "set")
     return missing.select(*S.LANE, name(F.col("further")).alias("missing_charge"), "confidence")
+
+
+def similar_contract_sheets(spark: SparkSession, folder: str, least: float = 0.5) -> DataFrame:
+    """Contract sheets that quote mostly the same routes, such as renewals and copies.
+
+    Two sheets are similar if at least ``least`` of the routes that either quotes
+    stand in both. Sheets with the very same routes form a group, and only its
+    smallest number is compared with others.
+    """
+    routes = kept(spark, folder).dropna(subset=["origin", "destination"]).select("workbook_id", "origin", "destination")
+    return similar_sets(routes, "workbook_id", ["origin", "destination"], least).withColumnRenamed("similar", "similar_workbook_id")
+
+
+def price_level_shifts(spark: SparkSession, folder: str, penalty: float = 0.05) -> DataFrame:
+    """Months in which the market level of a port pair's base freight changes for good.
+
+    The monthly medians are fitted by constant levels on a logarithmic scale. Each
+    level costs ``penalty``; at the default, a change of 20 % counts if it holds
+    for three months or more on either side.
+    """
+    months = _monthly_index(_coded_offers(spark, folder)).filter("median_40hc > 0").select(*GROUP, "month", "median_40hc")
+    shifts = level_shifts(months, GROUP, "month", "median_40hc", penalty)
+    change = (F.col("new_level") / F.col("old_level") - 1) * 100
+    return shifts.withColumn("change_pct", change).withColumnsRenamed({"old_level": "old_40hc", "new_level": "new_40hc", "points": "months"})
