@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by learned partitions of the vector space.
 
 On a bounded sample, a graph links each vector to its nearest ones, and the graph
-is cut into parts of equal size that keep neighbours together. A small neural
-classifier learns to name the part of a vector's neighbours. It then places every
-row of the table in one part and sends each query to its several most probable
-parts, where all rows are compared exactly.
+is cut into many small parts of equal size that keep neighbours together. A small
+neural classifier learns to name the parts of a vector's neighbours. It then
+places every row of the table in one part and compares each query exactly with
+the rows of its most probable parts. Neighbouring parts are bundled into tasks,
+so that a query travels once for each bundle and not for each part.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from ratedesk.session import ship_package, staged
 
 #: Vectors that train the partitions, links of each in the graph, and hidden units of the classifier.
 SAMPLE_ROWS, GRAPH_LINKS, HIDDEN = 6000, 10, 128
-#: Rows aimed at in a part, bounds on the number of parts, and the share of parts that a query visits.
-#: Vectors without clear clusters need a large share for a recall of 0.9; clustered ones do with far less.
-PART_ROWS, FEWEST_PARTS, MOST_PARTS, VISITED = 1500, 8, 256, 0.75
+#: Vectors of the sample in a part, and most parts. Small parts leave out far rows best.
+PART_SAMPLE, MOST_PARTS = 6, 1024
+#: A query visits this share of the parts, and this many times their number's square root more, as fewer
+#: parts are told apart less surely. Vectors without clusters need that for a recall of 0.9.
+VISITED, MARGIN = 0.3, 3
+#: Rows aimed at in a bundle of parts, and fewest bundles.
+BUNDLE_ROWS, FEWEST_BUNDLES = 5000, 8
 #: Most rows, and about as many queries, that one task compares at once.
 BLOCK_ROWS = 10_000
 
@@ -117,14 +122,17 @@ class Router:
     def parts(self, rows: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` most probable parts of each row, most probable first."""
         hidden = np.maximum((rows - self.mean) / self.scale @ self.weights[0] + self.weights[1], 0)
-        return np.argsort(-(hidden @ self.weights[2] + self.weights[3]), axis=1, kind="stable")[:, :count]
+        scores = hidden @ self.weights[2] + self.weights[3]
+        return scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1, kind="stable")[:, :count]
 
 
 def train_router(sample: np.ndarray, parts: int) -> Router:
     links = nearest(sample, sample, GRAPH_LINKS + 1)[0][:, 1:]
     part = balanced_parts(links, parts)
-    goals = np.eye(parts)[part]
-    return Router(sample, 0.5 * goals + 0.5 * goals[links].mean(axis=1))
+    goals = 0.5 * np.eye(parts)[part]
+    for linked in links.T:
+        goals[np.arange(len(sample)), part[linked]] += 0.5 / links.shape[1]
+    return Router(sample, goals)
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -165,9 +173,11 @@ def _nearest_of_length(vectors: DataFrame, is_query, k: int, id_col: str) -> Dat
     share = min(1.0, SAMPLE_ROWS / total)
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = np.array([r["vector"] for r in distinct.filter(drawn).select("vector").toLocalIterator()])
-    parts = int(np.clip(total // PART_ROWS, FEWEST_PARTS, MOST_PARTS))
-    router = train_router(sample, parts) if len(sample) > 4 * parts else None
-    visited = -(-int(parts * VISITED * 100) // 100) + 1 if router else 1
+    parts = max(1, min(len(sample) // PART_SAMPLE, MOST_PARTS))
+    router = train_router(sample, parts) if parts > 1 else None
+    visited = min(parts, int(np.ceil(parts * VISITED + MARGIN * np.sqrt(parts))))
+    bundles = min(parts, max(total // BUNDLE_ROWS, FEWEST_BUNDLES))
+    bundle = lambda part: F.floor(part * F.lit(bundles) / F.lit(parts)).cast("int")
 
     def placed(count: int):
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,24 +188,30 @@ def _nearest_of_length(vectors: DataFrame, is_query, k: int, id_col: str) -> Dat
         return place
 
     kind = "key bigint, vector array<double>"
-    index = staged(rows.mapInPandas(placed(1), f"id bigint, vector array<double>, key bigint, part array<int>").withColumn("part", F.col("part")[0]), "index")
-    sizes = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    index = index.join(F.broadcast(sizes), "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    index = rows.mapInPandas(placed(1), "id bigint, vector array<double>, key bigint, part array<int>").withColumn("part", F.col("part")[0])
+    index = staged(index.withColumn("bundle", bundle(F.col("part"))), "index")
+    sizes = index.groupBy("bundle").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    index = index.join(F.broadcast(sizes), "bundle").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     index = index.withColumn("ask", F.explode(F.sequence(F.lit(0), F.lit(asks - 1))))
     asked = queries.select("key", "vector").distinct().mapInPandas(placed(visited), f"{kind}, part array<int>")
-    asked = asked.withColumn("part", F.explode("part")).join(F.broadcast(sizes), "part").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    asked = asked.withColumn("bundle", F.explode(F.array_distinct(F.transform("part", bundle))))
+    asked = asked.withColumn("part", F.filter("part", lambda p: bundle(p) == F.col("bundle")))
+    asked = asked.join(F.broadcast(sizes), "bundle").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
     asked = asked.withColumn("ask", F.pmod("key", F.lit(asks)).cast("int"))
 
     def compared(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(found):
-            return pd.DataFrame({c: pd.Series([], dtype=object) for c in ("key", "vector", "id", "score")})
         found = found.sort_values("id")
-        places, scores = nearest(np.stack(asked["vector"]), np.stack(found["vector"]), k + 1)
-        n = places.shape[1]
-        return pd.DataFrame({"key": asked["key"].repeat(n).to_numpy(), "vector": asked["vector"].repeat(n).to_numpy(), "id": found["id"].to_numpy()[places.ravel()], "score": scores.ravel()})
-
-    task = ["part", "block", "ask"]
-    pairs = asked.select(*task, "key", "vector").groupBy(*task).cogroup(index.select(*task, "id", "vector").groupBy(*task))
+        part, ids = found["part"].to_numpy(), found["id"].to_numpy()
+        rows, near = np.stack(found["vector"]) if len(found) else None, []
+        for key, vector, visits in zip(asked["key"], asked["vector"], asked["part"], strict=True):
+            within = np.flatnonzero(np.isin(part, visits))
+            if len(within):
+                places, scores = nearest(vector[None], rows[within], k + 1)
+                near += [(key, vector, i, score) for i, score in zip(ids[within[places[0]]], scores[0], strict=True)]
+        return pd.DataFrame(near, columns=["key", "vector", "id", "score"])
+
+    task = ["bundle", "block", "ask"]
+    pairs = asked.select(*task, "key", "vector", "part").groupBy(*task).cogroup(index.select(*task, "id", "vector", "part").groupBy(*task))
     near = pairs.applyInPandas(compared, f"{kind}, id bigint, score double")
     best = F.row_number().over(Window.partitionBy("key", "vector").orderBy("score", "id"))
     near = near.withColumn("place", best).filter(F.col("place") <= k + 1)
