@@ -117,7 +117,8 @@ def test_variants_and_suggested_codes(spark, scratch):
     }
 
 
-def test_days_in_force_equal_a_plain_calendar(spark):
+@pytest.mark.parametrize("few", [0, 3, 64])
+def test_days_in_force_equal_a_plain_calendar(spark, few):
     pick = random.Random(8)
     offers = []
     for rank in range(300):
@@ -125,7 +126,7 @@ def test_days_in_force_equal_a_plain_calendar(spark):
         offers.append((pick.choice("abc"), start, start + dt.timedelta(pick.choice([-1, 0, 1, 6, 90])), rank, pick.choice(["x", "y", None])))
     offers += [("long", dt.date(1, 1, 1), dt.date(9999, 12, 31), 1, "x"), ("long", DAY, DAY, 2, "y"), ("long", DAY, DAY + dt.timedelta(1), 0, "z")]
     df = spark.createDataFrame(offers, "g string, effective_date date, expiry_date date, rank int, price string")
-    got = [tuple(r) for r in in_force(df, ["g"], ["rank"], ["price"]).collect()]
+    got = [tuple(r) for r in in_force(df, ["g"], ["rank"], ["price"], few).collect()]
     one = dt.timedelta(1)
     assert sorted(r for r in got if r[0] == "long") == [
         ("long", dt.date(1, 1, 1), DAY - one, "x"), ("long", DAY, DAY, "y"), ("long", DAY + one, dt.date(9999, 12, 31), "x"),
