@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratedesk import schema as S
 from ratedesk.functions.dates import date_notation, sheet_date
 from ratedesk.operators import report as R
+from ratedesk.operators.cleaning import counted_rates
 from ratedesk.operators.components import component_roots
 from ratedesk.operators.contracts import current_contracts
 from ratedesk.operators.validation import bad_price
@@ -116,3 +117,16 @@ def test_only_unreadable_prices_are_bad(spark):
 @pytest.mark.parametrize("stored, shown", [("12.0", "12"), ("1e3", "1000"), ("12345678901234567890", "12345678901234567890"), ("0.5", "0.5"), ("n/a", "n/a")])
 def test_numbers_of_any_size_are_shown_alike(stored, shown):
     assert _number_text(stored) == shown
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark):
+    row = {"receipt": "A", "charge": "BAS", "received_at": dt.datetime(2026, 1, 1)}
+    later = row | {"received_at": dt.datetime(2026, 1, 2)}
+    rows = [row | {"workbook_id": i % 3, "row_idx": i} for i in range(9)]
+    rows += [later | {"workbook_id": 0, "row_idx": 0}, *[r | {"workbook_id": None, "row_idx": 1} for r in (row, later, later)]]
+    counted = counted_rates(spark.createDataFrame(rows, S.RATE_LINES_DDL))
+    got = {(r["workbook_id"], r["row_idx"]): r["copies"] for r in counted.collect()}
+    assert got == {(i % 3, i): 1 for i in range(9)} | {(0, 0): 2, (None, 1): 3} and counted.count() == len(got)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    single = plan[plan.index("Union") : plan.index("HashAggregate")]
+    assert "LeftAnti" in single and "hashpartitioning" not in single
