@@ -305,9 +305,9 @@ def thc_comparable_rates(spark: SparkSession, folder: str) -> DataFrame:
     A missing charge is taken from the offer's own lane if that quotes one price,
     else it is the median over all sheets for that port and currency.
     """
-    rows = kept(spark, folder)
+    rows = staged(kept(spark, folder), "kept-rates")
     priced = expand_prices(rows.filter(F.col("charge").isin("BAS", S.OHC, S.DHC)), "spec", keep=["row_idx", "charge", *S.LANE])
-    priced = priced.filter("currency is not null and `40HC` is not null")
+    priced = staged(priced.filter("currency is not null and `40HC` is not null"), "handling-prices")
     offers = priced.filter("charge = 'BAS'")
     handling = priced.filter("charge != 'BAS'")
     included = lane_thc_spec(rows)
