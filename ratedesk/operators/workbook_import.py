@@ -92,5 +92,8 @@ def template_lines(report: DataFrame, headers: DataFrame) -> DataFrame:
         lambda name, at: F.when(F.array_position("_header", name) == at + 1, F.try_element_at("_values", name)),
     )
     line = lambda values: F.array_join(F.transform(values, _csv_cell), ",").alias("line")
-    body = named.join(known, "workbook_id").select("workbook_id", "line_no", under.alias("_row")).select("workbook_id", "line_no", line("_row"))
-    return known.select("workbook_id", F.lit(0).alias("line_no"), line("_header")).union(body)
+    # A null row stands for the header, so that header and lines are dealt to tasks together.
+    first = known.select("workbook_id", F.lit(0).alias("line_no"), F.lit(None).cast(named.schema["_values"].dataType).alias("_values"))
+    # Lines outgrow what their size estimate says, so they must not be sent to every task; the headers may be held.
+    rows = first.union(named).join(known.hint("shuffle_hash"), "workbook_id")
+    return rows.select("workbook_id", "line_no", F.when(F.col("line_no") == 0, F.col("_header")).otherwise(under).alias("_row")).select("workbook_id", "line_no", line("_row"))

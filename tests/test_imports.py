@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from ratedesk import schema as S
 from ratedesk.operators import report as R
 from ratedesk.operators.cleaning import kept_rates
+from ratedesk.operators.workbook_import import template_lines
 from ratedesk.plans import reports, sheets
+from ratedesk.sources import sheets as G
+from ratedesk.sources import tables as T
 
 START, END = dt.date(2026, 1, 1), dt.date(2026, 6, 30)
 
@@ -75,6 +78,15 @@ def test_workbook_import_uses_the_workbook_alone(spark, workbooks, scratch):
     assert [(r["effective_text"], r["reason"]) for r in rejected.collect()] == [("soon", "unreadable_effective_date")]
 
 
+def test_import_lines_are_never_broadcast(spark, workbooks, scratch):
+    report = sheets.workbook_import(spark, workbooks, f"{scratch}/import")
+    assert len(glob.glob(f"{scratch}/import/tables/workbook_id=1/part-*")) == 1
+    headers = G.header_row(T.sheet_cells(spark, workbooks), S.TEMPLATE_SHEET, 1)
+    lines = template_lines(report, headers)
+    lines.collect()
+    assert "Broadcast" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sheet_checks_name_the_faults(spark, workbooks):
     rows = lambda job: sorted((tuple(r) for r in job(spark, workbooks).collect()), key=str)
     assert rows(sheets.preamble_issues) == [
