@@ -84,7 +84,8 @@ def patch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What happened to every manual correction."""
     patches = T.cell_patches(spark, folder)
     cells = F.create_map(*[x for c in S.PATCHABLE_COLUMNS for x in (F.lit(c), F.col(c))])
-    rows = distinct_rows(spark, folder).select(
+    named = patches.select(*cleaning.ROW_KEY).distinct()  # few rows, so the others are left out in the scan
+    rows = cleaning.distinct_rates(T.rate_lines(spark, folder).join(named, cleaning.ROW_KEY, "left_semi")).select(
         "workbook_id", "row_idx", cells.alias("_cells"), F.lit(True).alias("_exists")
     )
     same_cell = Window.partitionBy("workbook_id", "row_idx", "column_name")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from ratedesk import schema as S
 from ratedesk.functions.dates import date_notation, sheet_date
 from ratedesk.operators import report as R
+from ratedesk.operators import cleaning as C
 from ratedesk.operators.cleaning import counted_rates
 from ratedesk.operators.components import component_roots
 from ratedesk.operators.contracts import current_contracts
 from ratedesk.operators.validation import bad_price
-from ratedesk.plans import market, reports
+from ratedesk.plans import cleaning, market, reports
 from ratedesk.sources.xlsx import _number_text
 
 
@@ -130,3 +131,16 @@ def test_only_repeated_rows_are_shuffled_whole(spark):
     plan = counted._jdf.queryExecution().executedPlan().toString()
     single = plan[plan.index("Union") : plan.index("HashAggregate")]
     assert "LeftAnti" in single and "hashpartitioning" not in single
+
+
+def test_the_audit_prepares_only_corrected_rows(spark, scratch, monkeypatch):
+    day = dt.datetime(2026, 1, 1)
+    row = {"workbook_id": 1, "charge": "BAS", "received_at": day}
+    rates = spark.createDataFrame([row | {"row_idx": i} for i in (0, 1, 2, 2, 3)], S.RATE_LINES_DDL)
+    rates.write.parquet(f"{scratch}/rate_lines.parquet")
+    fixes = [(1, 1, 2, "charge", "LSS", day), (2, 1, 9, "charge", "LSS", day)]
+    spark.createDataFrame(fixes, S.CELL_PATCHES_DDL).write.parquet(f"{scratch}/cell_patches.parquet")
+    prepared, distinct = [], C.distinct_rates
+    monkeypatch.setattr(C, "distinct_rates", lambda rows: prepared.append(rows.count()) or distinct(rows))
+    got = {r["patch_id"]: (r["status"], r["old_value"]) for r in cleaning.patch_audit(spark, scratch).collect()}
+    assert got == {1: ("applied", "BAS"), 2: ("missing_row", None)} and prepared == [2]
