@@ -144,3 +144,16 @@ def test_the_audit_prepares_only_corrected_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(C, "distinct_rates", lambda rows: prepared.append(rows.count()) or distinct(rows))
     got = {r["patch_id"]: (r["status"], r["old_value"]) for r in cleaning.patch_audit(spark, scratch).collect()}
     assert got == {1: ("applied", "BAS"), 2: ("missing_row", None)} and prepared == [2]
+
+
+def test_rates_are_not_shuffled_for_a_few_corrected_rows(spark):
+    rates = spark.createDataFrame([{"workbook_id": 1, "row_idx": i, "charge": "BAS"} for i in range(3)], S.RATE_LINES_DDL)
+    fixes = spark.range(20000).selectExpr("id patch_id", "1L workbook_id", "1L row_idx", "'charge' column_name", "string(id) new_value", "timestamp_ntz'2026-01-01' issued_at")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        patched = C.patch_cells(rates, fixes)
+        assert "SortMergeJoin" not in patched._jdf.queryExecution().executedPlan().toString()
+        assert {r["row_idx"]: r["charge"] for r in patched.collect()} == {0: "BAS", 1: "19999", 2: "BAS"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
