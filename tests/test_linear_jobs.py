@@ -157,3 +157,12 @@ def test_rates_are_not_shuffled_for_a_few_corrected_rows(spark):
         assert {r["row_idx"]: r["charge"] for r in patched.collect()} == {0: "BAS", 1: "19999", 2: "BAS"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_keys_are_counted_one_by_one_only_near_repeats(spark, monkeypatch):
+    keys = [(s, i) for s in (1, 2) for i in range(-20, 300)] + [(1, 7), (1, 7), (2, -3), (None, 4), (None, 4), (3, None), (3, None), (4, None)]
+    stored, staged = {}, C.staged
+    monkeypatch.setattr(C, "staged", lambda df, job: stored.setdefault(job, staged(df, job)))
+    found = C.repeated_keys(spark.createDataFrame(keys, "workbook_id bigint, row_idx bigint"))
+    assert sorted(map(str, map(tuple, found.collect()))) == ["(1, 7)", "(2, -3)", "(3, None)", "(None, 4)"]
+    assert stored["runs-with-repeats"].count() == 5  # a row without a number takes no place, so its run is always looked at
