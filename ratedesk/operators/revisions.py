@@ -26,11 +26,12 @@ def entry_changes(entries: DataFrame, pairs: DataFrame, subject: list[str], valu
     pair = ["workbook_id", "prev_workbook_id"]
     new = entries.join(pairs.select(*pair), "workbook_id").withColumn("_new", F.lit(1))
     old = entries.withColumnRenamed("workbook_id", "prev_workbook_id").join(pairs.select(*pair), "prev_workbook_id").withColumn("_new", F.lit(0))
-    both = new.unionByName(old)
+    # One shuffle by subject serves both the comparison of entries and that of subjects.
+    both = new.unionByName(old).repartition(*pair, *subject)
     sides = both.groupBy(*pair, *subject, *values).agg(F.max("_new").alias("in_new"), F.min("_new").alias("all_new"))
-    known = both.groupBy(*[F.col(c).alias(f"_{c}") for c in [*pair, *subject]]).agg(F.count_distinct("_new").alias("sheets"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*pair, *subject]]
-    changed = sides.filter("in_new = all_new").join(known, same)
+    on_subject = Window.partitionBy(*pair, *subject)
+    sheets = F.max("in_new").over(on_subject) - F.min("all_new").over(on_subject) + 1
+    changed = sides.withColumn("sheets", sheets).filter("in_new = all_new")
     kind = (
         F.when(F.col("sheets") == 1, F.when(F.col("in_new") == 1, "added").otherwise("dropped"))
         .when(F.col("in_new") == 1, "new_price")

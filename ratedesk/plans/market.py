@@ -279,7 +279,8 @@ def sheet_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     The predecessor is the sheet that the same carrier sent the same customer before.
     """
-    rates = _contract_rates(spark, folder)
+    rates = _contract_rates(spark, folder).select("workbook_id", *SERIES, *SUBJECT, *S.MEASURES)
+    rates = staged(rates, "contract-rates")
     received = T.rate_lines(spark, folder).groupBy("workbook_id").agg(F.min("received_at").alias("first_received"))
     sheets = rates.select("workbook_id", *SERIES).distinct().join(received, "workbook_id")
     entries = rates.select("workbook_id", *SUBJECT, *S.MEASURES).distinct()

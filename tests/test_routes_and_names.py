@@ -154,3 +154,11 @@ def test_changes_turn_the_old_sheet_into_the_new(spark):
                 subjects = {e[:2] for e in sheets[other]}
                 expected |= {(new, old, repriced if e[:2] in subjects else alone, *e) for e in sheets[side] - sheets[other]}
     assert got == expected and {r[2] for r in got} == {"added", "dropped", "new_price", "old_price"}
+
+
+def test_entries_are_shuffled_once_to_compare_two_sheets(spark):
+    entries = spark.createDataFrame([(1, "A", 5.0), (2, "A", 6.0), (2, "B", None)], "workbook_id bigint, port string, price double")
+    pairs = spark.createDataFrame([(2, 1)], "workbook_id bigint, prev_workbook_id bigint").hint("broadcast")
+    changes = entry_changes(entries, pairs, ["port"], ["price"])
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r)[2:] for r in changes.collect()} == {("old_price", "A", 5.0), ("new_price", "A", 6.0), ("added", "B", None)}
