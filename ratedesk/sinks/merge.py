@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratedesk import schema as S
 from ratedesk.operators.cleaning import ROW_KEY, distinct_rates, patch_cells
+from ratedesk.session import staged
 from ratedesk.sinks.commits import CommitLog
 
 ROWS_DDL = S.RATE_LINES_DDL.replace(", received_at timestamp_ntz", "") + ", bucket int"
@@ -57,11 +58,13 @@ class MergedRates:
         rows = distinct_rates(rate_lines).withColumn("bucket", self._bucket())
         fixes = patches.withColumn("bucket", self._bucket())
         touched = sorted(
-            r[0] for r in rows.select("bucket").union(fixes.select("bucket")).distinct().collect()
+            r[0] for r in rate_lines.select(self._bucket()).union(fixes.select("bucket")).distinct().collect()
         )
         path = self.log.attempt_dir(unit)
         known = self._stored("rows", ROWS_DDL, touched).select(*ROW_KEY)
-        rows.join(known, ROW_KEY, "left_anti").write.parquet(f"{path}/rows")
+        # Few rows come again: only their keys are compared with the stored ones, and whole rows stay in place.
+        again = staged(rate_lines.select(*ROW_KEY).join(known, ROW_KEY, "left_semi").distinct(), "rows-again")
+        rows.join(again, ROW_KEY, "left_anti").write.parquet(f"{path}/rows")
         fixes.write.parquet(f"{path}/patches")
         all_rows = self._stored("rows", ROWS_DDL, touched).unionByName(
             self.spark.read.schema(ROWS_DDL).parquet(f"{path}/rows")

@@ -12,6 +12,7 @@ from ratedesk import schema as S
 from ratedesk.operators.coded_rates import CODED_RATES_DDL
 from ratedesk.plans import history, sheets
 from ratedesk.plans.common import kept
+from ratedesk.sinks import merge
 from ratedesk.sinks.rate_store import RateStore
 from ratedesk.sources import tables as T
 from ratedesk.streaming.undercuts import base_offers, undercut_alerts_stream
@@ -90,3 +91,15 @@ def test_alerts_equal_a_plain_comparison_wherever_the_stream_is_cut(spark, tiny,
     plain = [((r["workbook_id"], r["row_idx"]), r["received_at"], r["40HC"], (r["origin_code"], r["destination_code"], r["currency"])) for r in offers]
     got = [tuple(r) for r in found.collect()]
     assert len(got) == len(set(got)) > 0 and set(got) == expected_alerts(plain)
+
+
+def test_a_merge_compares_stored_rows_by_key_only(spark, scratch, monkeypatch):
+    stored, staged = [], merge.staged
+    monkeypatch.setattr(merge, "staged", lambda df, job: stored.append(staged(df, job)) or stored[-1])
+    rows = lambda *numbers: spark.createDataFrame([{"workbook_id": 1, "row_idx": i, "charge": "BAS"} for i in numbers], S.RATE_LINES_DDL)
+    none = spark.createDataFrame([], S.CELL_PATCHES_DDL)
+    rates = merge.MergedRates(spark, scratch, 2)
+    rates.merge("a", rows(0, 1, 2), none)
+    rates.merge("b", rows(2, 2, 3), none)
+    assert [sorted(map(tuple, s.collect())) for s in stored] == [[], [(1, 2)]]
+    assert sorted(r["row_idx"] for r in rates.table().collect()) == [0, 1, 2, 3]
