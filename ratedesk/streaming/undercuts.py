@@ -1,31 +1,28 @@
 """Alerts for base freight offers that undercut all earlier ones, as they arrive.
 
-Spark's keyed state holds, for each port pair and currency, the lowest price so
-far. It also keeps the lowest price before the latest instant, because a batch
-may end between two offers of one instant, which are not compared.
+Each micro-batch is compared with at most two earlier offers for each port pair and
+currency: the lowest of its latest instant, and the lowest before that. Both are
+needed because a batch may end between two offers of one instant, which are not
+compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ratedesk import schema as S
 from ratedesk.operators.cleaning import filter_rates, resolve_ports
 from ratedesk.operators.prices import expand_prices
-from ratedesk.session import ship_package
+from ratedesk.sinks.commits import CommitLog
+from ratedesk.streaming.runner import committed_paths, read_committed, run_available
 
 PAIR = ["origin_code", "destination_code", "currency"]
-ALERTS_DDL = (
+OFFERS_DDL = (
     "workbook_id bigint, row_idx bigint, origin_code string, destination_code string, currency string, "
-    "received_at timestamp_ntz, `40HC` double, best_before double"
+    "received_at timestamp_ntz, `40HC` double"
 )
-#: Latest instant, lowest price so far, lowest price before that instant, and the rows reported at it.
-STATE_DDL = "instant bigint, lowest double, before double, reported string"
+ALERTS_DDL = f"{OFFERS_DDL}, best_before double"
 
 
 def base_offers(rates: DataFrame, ports: DataFrame) -> DataFrame:
@@ -39,46 +36,51 @@ def base_offers(rates: DataFrame, ports: DataFrame) -> DataFrame:
     return offers.select("workbook_id", "row_idx", *PAIR, "received_at", "40HC")
 
 
-def undercuts(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Offers of one port pair and currency that are below every offer of an earlier instant.
+def undercuts(offers: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``offers`` that are below every offer of an earlier instant, with the lowest of these.
 
-    A copy delivered later is never below its original; one of the same instant
-    is reported once.
+    ``earlier`` are offers of former batches; they are compared with, but not returned.
     """
-    rows = pd.concat(list(arrived)).drop_duplicates(["workbook_id", "row_idx", "received_at"]).reset_index(drop=True)
-    times = rows["received_at"].to_numpy().astype("datetime64[us]").astype(np.int64)
-    instants, at = np.unique(times, return_inverse=True)
-    lows = np.full(len(instants), np.inf)
-    np.minimum.at(lows, at, rows["40HC"].to_numpy())
-    instant, lowest, before, reported = state.get if state.exists else (None, np.inf, np.inf, "")
-    if instants[0] == instant:
-        lows[0] = min(lows[0], lowest)
-    else:
-        before, reported = lowest, ""
-    best = np.minimum.accumulate(np.concatenate([[before], lows]))
-    rows["best_before"] = best[:-1][at]
-    names = rows["workbook_id"].astype(str) + ":" + rows["row_idx"].astype(str)
-    told = set(reported.split())
-    alert = np.isfinite(rows["best_before"]) & (rows["40HC"] < rows["best_before"]) & ~((at == 0) & names.isin(told))
-    latest = set(names[alert & (at == len(instants) - 1)]) | (told if len(instants) == 1 else set())
-    state.update((int(instants[-1]), float(best[-1]), float(best[-2]), " ".join(sorted(latest))))
-    yield rows.loc[alert, ["workbook_id", "row_idx", *PAIR, "received_at", "40HC", "best_before"]]
+    both = offers.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False)))
+    instant = F.unix_micros(F.col("received_at").cast("timestamp"))
+    before = Window.partitionBy(*PAIR).orderBy("_instant").rangeBetween(Window.unboundedPreceding, -1)
+    compared = both.withColumn("_instant", instant).withColumn("best_before", F.min("40HC").over(before))
+    return compared.filter("_new and `40HC` < best_before").drop("_new", "_instant")
+
+
+def lowest_offers(offers: DataFrame) -> DataFrame:
+    """Per port pair and currency, the lowest offer of the latest instant and the lowest before it."""
+    lows = offers.groupBy(*PAIR, "received_at").agg(F.min("40HC").alias("40HC"))
+    latest = F.max("received_at").over(Window.partitionBy(*PAIR))
+    lows = lows.withColumn("_latest", F.col("received_at") == latest)
+    return lows.groupBy(*PAIR, "_latest").agg(F.max("received_at").alias("received_at"), F.min("40HC").alias("40HC")).drop("_latest")
+
+
+def _handle(spark: SparkSession, ports: DataFrame):
+    none = F.lit(None).cast("long")
+
+    def handle(batch: DataFrame, log: CommitLog, unit: str) -> dict:
+        path = log.attempt_dir(unit)
+        base_offers(batch, ports).write.parquet(f"{path}/offers")
+        offers = spark.read.schema(OFFERS_DDL).parquet(f"{path}/offers")
+        known = committed_paths(log, "lowest")[-1:]
+        earlier = spark.read.schema(OFFERS_DDL).parquet(*known) if known else spark.createDataFrame([], OFFERS_DDL)
+        undercuts(offers, earlier).write.parquet(f"{path}/alerts")
+        lowest = lowest_offers(offers.unionByName(earlier)).withColumns({"workbook_id": none, "row_idx": none})
+        lowest.write.parquet(f"{path}/lowest")
+        return {"alerts": f"{path}/alerts", "lowest": f"{path}/lowest"}
+
+    return handle
 
 
 def undercut_alerts_stream(spark: SparkSession, source: str, ports: DataFrame, store: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the alert stream over what has arrived in ``source``; return all alerts so far.
 
     Batches must come in order of ``received_at``; within a batch any order
-    will do. A batch bounds what one port pair can bring to a task. Progress and
-    state are kept in a checkpoint under ``store``, so that a restart neither
-    loses nor repeats an alert.
+    will do. A batch bounds what one port pair can bring to a task. Progress is kept
+    in a checkpoint and in commit markers under ``store``, so that a restart neither
+    loses nor repeats an alert. Copies of one instant give equal alerts, which count
+    once; a copy delivered later is never below its original.
     """
-    ship_package(spark)
-    reader = spark.readStream.schema(S.RATE_LINES_DDL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    offers = base_offers(reader.parquet(source), ports).groupBy(*PAIR)
-    alerts = offers.applyInPandasWithState(undercuts, ALERTS_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
-    running = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{store}/_checkpoint")
-    running.trigger(availableNow=True).start(f"{store}/alerts").awaitTermination()
-    return spark.read.schema(ALERTS_DDL).parquet(f"{store}/alerts")
+    log = run_available(spark, source, S.RATE_LINES_DDL, store, _handle(spark, ports), files_per_batch)
+    return read_committed(spark, log, "alerts", ALERTS_DDL).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import defaultdict
 
@@ -15,7 +16,7 @@ from ratedesk.plans.common import kept
 from ratedesk.sinks import merge
 from ratedesk.sinks.rate_store import RateStore
 from ratedesk.sources import tables as T
-from ratedesk.streaming.undercuts import base_offers, undercut_alerts_stream
+from ratedesk.streaming.undercuts import OFFERS_DDL, base_offers, lowest_offers, undercut_alerts_stream
 from tests.compare import diff, spark_rows
 
 
@@ -93,6 +94,14 @@ def test_alerts_equal_a_plain_comparison_wherever_the_stream_is_cut(spark, tiny,
     assert len(got) == len(set(got)) > 0 and set(got) == expected_alerts(plain)
 
 
+def test_two_offers_stand_for_all_earlier_ones_of_a_port_pair(spark):
+    day = lambda n: dt.datetime(2026, 1, n)
+    rows = [(1, i, "A", "B", "USD", day(n), price) for i, (n, price) in enumerate([(1, 9.0), (2, 5.0), (3, 7.0), (4, 8.0), (4, 6.0)])]
+    found = lowest_offers(spark.createDataFrame([*rows, (1, 9, "A", "C", "USD", day(2), 4.0)], OFFERS_DDL)).collect()
+    assert {(r["destination_code"], r["received_at"], r["40HC"]) for r in found} == {("B", day(3), 5.0), ("B", day(4), 6.0), ("C", day(2), 4.0)}
+    assert len(found) == 3
+
+
 def test_a_merge_compares_stored_rows_by_key_only(spark, scratch, monkeypatch):
     stored, staged = [], merge.staged
     monkeypatch.setattr(merge, "staged", lambda df, job: stored.append(staged(df, job)) or stored[-1])
