@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from ratedesk import schema as S
+from ratedesk.operators import routes
 from ratedesk.operators.calendar import in_force
 from ratedesk.operators.revisions import entry_changes, previous_sheets
 from ratedesk.operators.routes import cheapest_paths
@@ -69,6 +70,18 @@ def test_cheapest_paths_equal_a_full_search(spark):
     assert cheapest_paths(df.filter("false")).count() == 0
 
 
+def test_cheapest_paths_are_found_without_listing_all_paths(spark, monkeypatch):
+    monkeypatch.setattr(routes, "CELLS", 1)  # one origin at a time
+    ports = [f"P{i}" for i in range(14)]
+    legs = [(a, b, "USD", 1.0 + i * 37 % 101, DAY + dt.timedelta(i % 9), DAY + dt.timedelta(i % 9 + 4)) for i, (a, b) in enumerate(itertools.permutations(ports, 2))]
+    df = spark.createDataFrame(legs, "origin_code string, destination_code string, currency string, price double, valid_from date, valid_to date")
+    for most_legs in (1, 3):
+        found = cheapest_paths(df, most_legs)
+        assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+        totals = {tuple(r)[:3]: r["total"] for r in found.collect()}
+        assert totals == (best_totals(legs) if most_legs == 3 else {x[:3]: x[3] for x in legs})
+
+
 def test_routes_of_the_rate_sheets(spark, tiny):
     offers = market._coded_base(spark, tiny).filter("`40HC` > 0 and effective_date <= expiry_date")
     legs = {tuple(r) for r in offers.select(*market.GROUP, "40HC", "effective_date", "expiry_date").collect()}
